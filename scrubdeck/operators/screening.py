@@ -48,8 +48,10 @@ def spearman(df: DataFrame, features: list[str], target: str) -> DataFrame:
     ranked = long.join(x_ranks, ["feature", "x"]).join(y_ranks, ["feature", "y"])
     stats = ranked.groupBy("feature").agg(F.count(F.lit(1)).alias("n"),
                                           F.stddev_pop("rx").alias("sx"), F.stddev_pop("ry").alias("sy"),
-                                          F.corr("rx", "ry").alias("r"))
-    rho = F.when((F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0), F.col("r"))
+                                          F.covar_pop("rx", "ry").alias("cov"))
+    # Pearson correlation of the ranks; a constant rank column has no correlation
+    rho = F.when((F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0),
+                 F.try_divide(F.col("cov"), F.col("sx") * F.col("sy")))
     present = stats.select("feature", "n", rho.alias("rho"))
     names = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
     return names.join(present, "feature", "left").select(
