@@ -76,11 +76,12 @@ def kernel_density(df: DataFrame, column: str, points: int = 200, bins: int = 30
     """Gaussian kernel density of ``column`` on ``points`` equally spaced points.
 
     Bandwidth is Scott's rule ``s * n^(-1/5)`` (s the sample standard
-    deviation).  Values are first reduced to (value, count) pairs; the density
-    at each point is then one aggregate column - ``points`` sums in a single
-    pass, evaluated in generated code - and the row is unpivoted.
-    ``count_scale`` rescales the curve to the height of a ``bins``-bin histogram.
-    No rows when fewer than two values or zero spread.
+    deviation).  Values are first reduced to (value, count) pairs.  Each pair
+    then yields its contribution to every point as one array (a higher-order
+    ``transform``, in generated code), the arrays are exploded by position and
+    summed per point - a partial aggregate, so each task ships ``points`` sums.
+    ``count_scale`` rescales the curve to the height of a ``bins``-bin
+    histogram.  No rows when fewer than two values or zero spread.
     """
     x = F.col(f"`{column}`").cast("double")
     values = df.select(x.alias("v")).where(F.col("v").isNotNull())
@@ -93,24 +94,23 @@ def kernel_density(df: DataFrame, column: str, points: int = 200, bins: int = 30
     params = (spread.where(F.col("n") >= 2)
               .withColumn("s", F.sqrt(F.col("ss") / (F.col("n") - 1)))
               .where(F.col("s") > 0)
-              .withColumn("h", F.col("s") * F.pow(F.col("n"), F.lit(-0.2))))
-    joined = with_row(weighted, params)
-    step = (F.col("hi") - F.col("lo")) / F.lit(float(points - 1))
-    sums = []
-    for i in range(points):
-        xi = F.col("lo") + F.lit(float(i)) * step
-        z = (xi - F.col("v")) / F.col("h")
-        sums.append(F.sum(F.col("w") * F.exp(-(z * z) / 2.0)).alias(f"k{i}"))
-    curve = joined.groupBy("n", "lo", "hi", "h").agg(*sums)
-    norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
-    entries = [F.struct(F.lit(i).alias("point"),
-                        (F.col("lo") + F.lit(float(i)) * step).alias("x"),
-                        (F.col(f"k{i}") / norm).alias("density"))
-               for i in range(points)]
-    out = curve.select("n", "lo", "hi", F.inline(F.array(*entries)))
-    return out.select(F.col("point").cast("int"), "x", "density",
-                      (F.col("density") * F.col("n") * (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
-                      .alias("count_scale"))
+              .withColumn("h", F.col("s") * F.pow(F.col("n"), F.lit(-0.2)))
+              .withColumn("step", (F.col("hi") - F.col("lo")) / F.lit(float(points - 1))))
+    grid = F.sequence(F.lit(0), F.lit(points - 1))
+
+    def contribution(i):
+        z = (F.col("lo") + i * F.col("step") - F.col("v")) / F.col("h")
+        return F.col("w") * F.exp(-(z * z) / 2.0)
+
+    spread_out = with_row(weighted, params).select(
+        "n", "lo", "hi", "h", "step", F.posexplode(F.transform(grid, contribution)).alias("point", "k"))
+    curve = spread_out.groupBy("point", "n", "lo", "hi", "h", "step").agg(F.sum("k").alias("k"))
+    density = F.col("k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))
+    return curve.select(F.col("point").cast("int").alias("point"),
+                        (F.col("lo") + F.col("point") * F.col("step")).alias("x"),
+                        density.alias("density"),
+                        (density * F.col("n") * (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
+                        .alias("count_scale"))
 
 
 def box_statistics(df: DataFrame, columns: list[str], exact: bool = True,

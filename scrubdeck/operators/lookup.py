@@ -33,24 +33,24 @@ def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
 
 
 def lookup(df: DataFrame, key, dictionary: DataFrame, dict_key: str, dict_target: str,
-           out: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+           out: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+           broadcast: bool | None = None) -> DataFrame:
     """Left-join ``dictionary`` on ``key`` (a column name or expression) into ``out``.
 
     ``dictionary`` must have unique ``dict_key`` values.  ``out`` replaces any
-    existing column of that name.
+    existing column of that name.  ``broadcast`` passes a size decision already
+    made for this dictionary; when None the size is checked here.
     """
     key_col = F.col(key) if isinstance(key, str) else key
     probe = "__lookup_key"
     side = (dictionary.select(F.col(dict_key).alias(probe), F.col(dict_target).alias(out))
             .where(F.col(probe).isNotNull()))
-    side = sized_broadcast(side, max_broadcast_rows)
+    if broadcast is None:
+        side = sized_broadcast(side, max_broadcast_rows)
+    elif broadcast:
+        side = F.broadcast(side)
     base = df.drop(out) if out in df.columns else df
     joined = base.withColumn(probe, key_col).join(side, on=probe, how="left")
     return joined.drop(probe)
 
 
-def lookup_many(df: DataFrame, steps, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Apply several :func:`lookup` steps ``(key, dictionary, dict_key, dict_target, out)``."""
-    for key, dictionary, dict_key, dict_target, out in steps:
-        df = lookup(df, key, dictionary, dict_key, dict_target, out, max_broadcast_rows)
-    return df

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .lookup import sized_broadcast
+from .lookup import MAX_BROADCAST_ROWS, sized_broadcast
 
 
 def valid_range(c: Column, lo: float | None = None, hi: float | None = None) -> Column:
@@ -39,16 +39,26 @@ def group_medians(df: DataFrame, column: str, keys: list[str], valid: Column | N
 
 
 def fill_with_group_median(df: DataFrame, column: str, keys: list[str],
-                           valid: Column | None = None, replace: Column | None = None) -> DataFrame:
+                           valid: Column | None = None, replace: Column | None = None,
+                           max_groups: int | None = None) -> DataFrame:
     """Replace ``column`` by its group median where ``replace`` holds (default: where null).
 
     Medians come from :func:`group_medians` over the rows where ``valid`` holds.
     Rows with a null key, or in a group without valid values, get null.
     Column order is unchanged.
+
+    ``max_groups`` is a proven upper bound on the number of groups (for keys
+    drawn from dictionaries, the product of their target counts).  Within the
+    broadcast limit the medians are broadcast without running them twice;
+    without a bound their size is checked first; above the limit the join is
+    left to the planner (sort-merge, with adaptive skew splitting).
     """
     replace = F.col(column).isNull() if replace is None else replace
     medians = group_medians(df, column, keys, valid, median="__median").drop("n_valid")
-    medians = sized_broadcast(medians)
+    if max_groups is None:
+        medians = sized_broadcast(medians)
+    elif max_groups <= MAX_BROADCAST_ROWS:
+        medians = F.broadcast(medians)
     flagged = df.withColumn("__replace", replace)
     joined = flagged.join(medians, on=keys, how="left")
     out = joined.withColumn(column, F.when(F.col("__replace"), F.col("__median"))

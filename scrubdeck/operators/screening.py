@@ -37,21 +37,29 @@ def spearman(df: DataFrame, features: list[str], target: str) -> DataFrame:
     Per feature, over rows where both are non-null: tie-averaged ranks of each
     column, then the Pearson correlation of the ranks.  Null when n < 2 or a
     rank column is constant.
+
+    Rows are first reduced to distinct (feature, x, y) pairs with counts
+    (partial aggregation), ranks come from the value counts, and the weighted
+    sums run over the pairs.  Tie-averaged ranks of n values always have mean
+    (n + 1) / 2, so the sums are taken over exactly centred ranks.
     """
     pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"`{f}`").cast("double").alias("x"),
                                F.col(f"`{target}`").cast("double").alias("y")) for f in features])
     long = df.select(F.inline(pairs)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    x_counts = long.groupBy("feature", "x").agg(F.count(F.lit(1)).alias("c"))
-    y_counts = long.groupBy("feature", "y").agg(F.count(F.lit(1)).alias("c"))
+    joint = long.groupBy("feature", "x", "y").agg(F.count(F.lit(1)).alias("c"))
+    x_counts = joint.groupBy("feature", "x").agg(F.sum("c").alias("c"))
+    y_counts = joint.groupBy("feature", "y").agg(F.sum("c").alias("c"))
     x_ranks = average_ranks(x_counts, "feature", "x", "c", "rx").drop("c")
     y_ranks = average_ranks(y_counts, "feature", "y", "c", "ry").drop("c")
-    ranked = long.join(x_ranks, ["feature", "x"]).join(y_ranks, ["feature", "y"])
-    stats = ranked.groupBy("feature").agg(F.count(F.lit(1)).alias("n"),
-                                          F.stddev_pop("rx").alias("sx"), F.stddev_pop("ry").alias("sy"),
-                                          F.covar_pop("rx", "ry").alias("cov"))
-    # Pearson correlation of the ranks; a constant rank column has no correlation
-    rho = F.when((F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0),
-                 F.try_divide(F.col("cov"), F.col("sx") * F.col("sy")))
+    sizes = joint.groupBy("feature").agg(F.sum("c").alias("n"))
+    ranked = (joint.join(x_ranks, ["feature", "x"]).join(y_ranks, ["feature", "y"])
+              .join(F.broadcast(sizes), "feature"))
+    mid = (F.col("n") + 1) / 2.0
+    dx, dy, c = F.col("rx") - mid, F.col("ry") - mid, F.col("c")
+    stats = ranked.groupBy("feature").agg(F.first("n").alias("n"), F.sum(c * dx * dy).alias("sxy"),
+                                          F.sum(c * dx * dx).alias("sxx"), F.sum(c * dy * dy).alias("syy"))
+    rho = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
+                 F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
     present = stats.select("feature", "n", rho.alias("rho"))
     names = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
     return names.join(present, "feature", "left").select(

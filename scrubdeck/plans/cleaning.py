@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.normalize import normalize_brand_label, normalize_model_key
 from ..functions.rules import RewriteRule, apply_rules, collect_rules
 from ..operators.distribution import with_row
-from ..operators.lookup import lookup
+from ..operators.lookup import MAX_BROADCAST_ROWS, lookup
 from ..sources.dictionaries import (brand_dictionary, fill_dictionary,
                                     model_alias_dictionary)
 from ..sources.tables import FEATURE_COLUMNS, SCHEMAS, read_table
@@ -33,19 +33,43 @@ from ..workspace import fresh_folder
 
 @dataclass
 class CleaningDictionaries:
-    """Resolved dictionaries and the rule list that drive the cleaning chain."""
+    """Resolved dictionaries and the rule list that drive the cleaning chain.
+
+    ``sizes`` holds, per dictionary ('brands', 'models', 'fill'), its key count
+    and distinct target count; it decides once whether each is broadcast.
+    Without it, each lookup checks the size itself.
+    """
     brands: DataFrame        # alias, brand, n_entries
     models: DataFrame        # alias, model, n_entries
     fill: DataFrame          # model, brand, n_entries
     rules: list[RewriteRule]
+    sizes: dict[str, tuple[int, int]] | None = None
+
+    def broadcast(self, name: str) -> bool | None:
+        if self.sizes is None:
+            return None
+        return self.sizes[name][0] <= MAX_BROADCAST_ROWS
+
+
+def dictionary_sizes(brands: DataFrame, models: DataFrame, fill: DataFrame) -> dict[str, tuple[int, int]]:
+    """(keys, distinct targets) of each resolved dictionary, in one small job."""
+    parts = [d.select(F.lit(name).alias("d"), F.col(target).alias("t"))
+             for name, d, target in (("brands", brands, "brand"), ("models", models, "model"),
+                                     ("fill", fill, "brand"))]
+    tagged = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    rows = tagged.groupBy("d").agg(F.count(F.lit(1)).alias("k"), F.count_distinct("t").alias("t")).collect()
+    found = {r["d"]: (int(r["k"]), int(r["t"])) for r in rows}
+    return {name: found.get(name, (0, 0)) for name in ("brands", "models", "fill")}
 
 
 def load_dictionaries(spark: SparkSession, data_dir: str) -> CleaningDictionaries:
+    brands = brand_dictionary(spark, data_dir)
+    models = model_alias_dictionary(spark, data_dir)
+    fill = fill_dictionary(spark, data_dir)
     return CleaningDictionaries(
-        brands=brand_dictionary(spark, data_dir),
-        models=model_alias_dictionary(spark, data_dir),
-        fill=fill_dictionary(spark, data_dir),
+        brands=brands, models=models, fill=fill,
         rules=collect_rules(read_table(spark, data_dir, "model_rules")),
+        sizes=dictionary_sizes(brands, models, fill),
     )
 
 
@@ -55,7 +79,7 @@ def with_canonical_brand(df: DataFrame, dicts: CleaningDictionaries, raw: str =
     """Add the normalised label and its canonical brand (null on a miss or '')."""
     df = df.withColumn(normalized, normalize_brand_label(raw))
     return lookup(df, F.nullif(F.col(normalized), F.lit("")), dicts.brands,
-                  "alias", "brand", out)
+                  "alias", "brand", out, broadcast=dicts.broadcast("brands"))
 
 
 def with_canonical_model(df: DataFrame, dicts: CleaningDictionaries, raw: str = "model",
@@ -65,7 +89,8 @@ def with_canonical_model(df: DataFrame, dicts: CleaningDictionaries, raw: str =
     df = (df.withColumn(key, normalize_model_key(raw))
           .withColumn(rewritten, apply_rules(key, dicts.rules)))
     looked_up = "__model_found"
-    df = lookup(df, rewritten, dicts.models, "alias", "model", looked_up)
+    df = lookup(df, rewritten, dicts.models, "alias", "model", looked_up,
+                broadcast=dicts.broadcast("models"))
     return df.withColumn(out, apply_rules(looked_up, dicts.rules)).drop(looked_up)
 
 
@@ -73,10 +98,21 @@ def with_brand_fill(df: DataFrame, dicts: CleaningDictionaries, brand: str = "br
                     model: str = "model_cleaned", fill: str = "brand_from_model",
                     out: str = "brand_final") -> DataFrame:
     """Add the fill dictionary's brand for ``model`` and the filled brand."""
-    df = lookup(df, model, dicts.fill, "model", "brand", fill)
+    df = lookup(df, model, dicts.fill, "model", "brand", fill, broadcast=dicts.broadcast("fill"))
     return df.withColumn(out, F.coalesce(F.col(brand), F.col(fill)))
 
 
+def cleaned_pair_bound(dicts: CleaningDictionaries) -> int:
+    """Upper bound on distinct non-null cleaned (brand, model) pairs of any listing table.
+
+    A cleaned brand is a target of the brand or fill dictionary and a cleaned
+    model is a rewritten target of the model dictionary, so the pairs are at
+    most the product of those target counts - whatever the size of the listings.
+    """
+    sizes = dicts.sizes or dictionary_sizes(dicts.brands, dicts.models, dicts.fill)
+    return (sizes["brands"][1] + sizes["fill"][1]) * sizes["models"][1]
+
+
 def clean_trace(listings: DataFrame, dicts: CleaningDictionaries) -> DataFrame:
     """Listings plus every intermediate of the cleaning chain.
 
@@ -252,7 +288,8 @@ def unresolved_models(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy(F.col("model_cleaned").alias("model"))
             .agg(_rows().alias("n_rows")))
     listed = dicts.fill.select("model", F.lit(True).alias("in_fill_dictionary"))
-    out = lookup(left, "model", listed, "model", "in_fill_dictionary", "in_fill_dictionary")
+    out = lookup(left, "model", listed, "model", "in_fill_dictionary", "in_fill_dictionary",
+                 broadcast=dicts.broadcast("fill"))
     return out.select("model", "n_rows",
                       F.coalesce(F.col("in_fill_dictionary"), F.lit(False)).alias("in_fill_dictionary"))
 

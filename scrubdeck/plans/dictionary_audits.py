@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.normalize import MODEL_KEY_FORM, normalize_brand_label
+from ..operators.lookup import MAX_BROADCAST_ROWS
 from ..sources import dictionaries as D
 from ..sources.tables import read_table
 from .cleaning import brand_label_sql, cleaning_trace_sql, counted_trace, load_dictionaries
@@ -74,7 +75,10 @@ def dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(dicts.fill.select(F.lit("model_brands").alias("dictionary"),
                                            F.col("model").alias("value")))
             .withColumn("is_key", F.lit(True)))
-    matched = inputs.join(F.broadcast(keys), ["dictionary", "value"], "left")
+    n_keys = sum(k for k, _ in (dicts.sizes or {}).values()) if dicts.sizes else None
+    if n_keys is not None and n_keys <= MAX_BROADCAST_ROWS:
+        keys = F.broadcast(keys)
+    matched = inputs.join(keys, ["dictionary", "value"], "left")
     use = matched.groupBy("dictionary").agg(
         F.count(F.lit(1)).alias("looked_up"),
         F.count_if(F.col("is_key").isNotNull()).alias("resolved"),

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from ..operators import repair
 from ..operators.distribution import box_statistics, histogram, kernel_density
 from ..operators.ranking import global_row_number
-from .cleaning import CLEAN_LISTINGS_SQL, cleaned_listings, write_table
+from ..sources.tables import read_table
+from .cleaning import (CLEAN_LISTINGS_SQL, clean_frame, cleaned_pair_bound, load_dictionaries,
+                       write_table)
 
 COLLECTION_YEAR = 2020
 GROUP_KEYS = ["brand", "model"]
@@ -23,6 +25,15 @@ def _valid_year():
     return repair.valid_range(F.col("year"), hi=COLLECTION_YEAR)
 
 
+def _cleaned_with_bound(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    dicts = load_dictionaries(spark, data_dir)
+    return clean_frame(read_table(spark, data_dir, "car_train"), dicts), cleaned_pair_bound(dicts)
+
+
+def cleaned_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cleaned_with_bound(spark, data_dir)[0]
+
+
 def future_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned listings registered after 2020."""
     return cleaned_listings(spark, data_dir).where(F.col("year") > COLLECTION_YEAR)
@@ -46,26 +57,27 @@ def model_year_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_year_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing years filled with the median year of the same brand and model."""
-    return repair.fill_with_group_median(cleaned_listings(spark, data_dir), "year", GROUP_KEYS)
+    cars, bound = _cleaned_with_bound(spark, data_dir)
+    return repair.fill_with_group_median(cars, "year", GROUP_KEYS, max_groups=bound)
 
 
 def replace_future_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years after 2020 replaced with the median valid year of the same brand and model."""
-    return repair.fill_with_group_median(cleaned_listings(spark, data_dir), "year", GROUP_KEYS,
-                                         valid=_valid_year(),
-                                         replace=F.col("year") > COLLECTION_YEAR)
+    cars, bound = _cleaned_with_bound(spark, data_dir)
+    return repair.fill_with_group_median(cars, "year", GROUP_KEYS, valid=_valid_year(),
+                                         replace=F.col("year") > COLLECTION_YEAR, max_groups=bound)
 
 
-def repaired_years(df: DataFrame) -> DataFrame:
+def repaired_years(df: DataFrame, max_groups: int | None = None) -> DataFrame:
     """Null years after 2020, then fill every missing year with its group's median valid year."""
     return repair.fill_with_group_median(df, "year", GROUP_KEYS, valid=_valid_year(),
-                                         replace=~_valid_year())
+                                         replace=~_valid_year(), max_groups=max_groups)
 
 
 def repair_listing_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned listings with invalid or missing years repaired, written as a table."""
-    return write_table(repaired_years(cleaned_listings(spark, data_dir)), spark,
-                       "repair_listing_years")
+    cars, bound = _cleaned_with_bound(spark, data_dir)
+    return write_table(repaired_years(cars, bound), spark, "repair_listing_years")
 
 
 def nearly_new_cars(spark: SparkSession, data_dir: str) -> DataFrame:
