@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import Imputer, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, StandardScaler, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -40,14 +40,22 @@ def price_pipeline(max_categories: int = 256, seed: int = 42) -> Pipeline:
     stages.append(VectorAssembler(inputCols=imputed + indexed, outputCol="features",
                                   handleInvalid="keep"))
     stages.append(GBTRegressor(featuresCol="features", labelCol="price", predictionCol="prediction",
-                               lossType="absolute", maxIter=60, maxDepth=6, stepSize=0.2,
-                               maxBins=max_categories, seed=seed))
+                               lossType="absolute", maxIter=30, maxDepth=5, stepSize=0.3,
+                               subsamplingRate=0.8, maxBins=max_categories, seed=seed))
     return Pipeline(stages=stages)
 
 
 def fit_price_model(train: DataFrame, seed: int = 42):
-    """Fit :func:`price_pipeline` on rows with a price."""
-    return price_pipeline(seed=seed).fit(train.where(F.col("price").isNotNull()))
+    """Fit :func:`price_pipeline` on rows with a price.
+
+    The fitting rows are persisted while the pipeline's stages read them
+    (median imputation, label indexing, then the boosting passes).
+    """
+    rows = train.where(F.col("price").isNotNull()).persist()
+    try:
+        return price_pipeline(seed=seed).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def regression_errors(predictions: DataFrame, label: str = "price",
@@ -58,27 +66,39 @@ def regression_errors(predictions: DataFrame, label: str = "price",
                            F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
+def _standardised(df: DataFrame, features: list[str], extra: list[str]) -> DataFrame:
+    """Impute, assemble and standardise ``features`` once; keep ``extra`` columns."""
+    stages, imputed = _numeric_stages(features)
+    stages.append(VectorAssembler(inputCols=imputed, outputCol="raw"))
+    stages.append(StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True))
+    return Pipeline(stages=stages).fit(df).transform(df).select("features", *extra)
+
+
 def eliminate_features(df: DataFrame, features: list[str], label: str,
                        spark: SparkSession) -> DataFrame:
     """Recursive feature elimination around logistic regression.
 
-    Standardise, fit, drop the feature with the smallest absolute weight,
-    repeat.  Returns (feature, rank, abs_weight): rank 1 survives longest;
-    abs_weight is the feature's weight in the last fit it took part in.
+    Standardise once, then repeatedly fit on the remaining features (a slice of
+    the standardised vector) and drop the one with the smallest absolute
+    weight.  Returns (feature, rank, abs_weight): rank 1 survives longest;
+    abs_weight is the feature's weight in the last fit it took part in.  The
+    prepared vectors are persisted for the duration of the loop only.
     """
-    stages, imputed = _numeric_stages(features)
-    prepared = Pipeline(stages=stages).fit(df).transform(df)
-    remaining = list(zip(features, imputed))
-    eliminated = []
-    while remaining:
-        assembler = VectorAssembler(inputCols=[i for _, i in remaining], outputCol="raw")
-        scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-        lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=100, regParam=0.01)
-        model = Pipeline(stages=[assembler, scaler, lr]).fit(prepared)
-        weights = [abs(w) for w in model.stages[-1].coefficients.toArray()]
-        weakest = min(range(len(remaining)), key=lambda k: weights[k])
-        eliminated.append((remaining[weakest][0], float(weights[weakest])))
-        remaining.pop(weakest)
+    prepared = _standardised(df, features, [label]).persist()
+    try:
+        remaining = list(range(len(features)))
+        eliminated = []
+        while remaining:
+            sliced = VectorSlicer(inputCol="features", outputCol="subset", indices=remaining)
+            lr = LogisticRegression(featuresCol="subset", labelCol=label, maxIter=50, regParam=0.01,
+                                    standardization=False)
+            model = lr.fit(sliced.transform(prepared))
+            weights = [abs(w) for w in model.coefficients.toArray()]
+            weakest = min(range(len(remaining)), key=lambda k: weights[k])
+            eliminated.append((features[remaining[weakest]], float(weights[weakest])))
+            remaining.pop(weakest)
+    finally:
+        prepared.unpersist()
     total = len(eliminated)
     rows = [(name, total - k, w) for k, (name, w) in enumerate(eliminated)]
     return spark.createDataFrame(rows, "feature string, rank int, abs_weight double")
@@ -91,19 +111,19 @@ def lasso_select(df: DataFrame, features: list[str], label: str, spark: SparkSes
 
     Features are imputed and standardised, so weights compare across features.
     """
-    stages, imputed = _numeric_stages(features)
-    stages.append(VectorAssembler(inputCols=imputed, outputCol="raw"))
-    stages.append(StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True))
-    prep = Pipeline(stages=stages).fit(df)
-    data = prep.transform(df.where(F.col(label).isNotNull()))
-    scale = data.agg(F.stddev_samp(label).alias("s")).first()["s"] or 1.0
-    data = data.withColumn("__label", F.col(label) / F.lit(scale))
-    lr = LinearRegression(featuresCol="features", labelCol="__label", elasticNetParam=1.0,
-                          standardization=False, maxIter=200)
-    grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).build()
-    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, numFolds=folds, seed=seed,
-                        evaluator=RegressionEvaluator(labelCol="__label", metricName="mae"))
-    best = cv.fit(data).bestModel
+    prepared = _standardised(df.where(F.col(label).isNotNull()), features, [label]).persist()
+    try:
+        scale = prepared.agg(F.stddev_samp(label).alias("s")).first()["s"] or 1.0
+        data = prepared.withColumn("__label", F.col(label) / F.lit(scale))
+        lr = LinearRegression(featuresCol="features", labelCol="__label", elasticNetParam=1.0,
+                              standardization=False, maxIter=100)
+        grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).build()
+        cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, numFolds=folds, seed=seed,
+                            parallelism=len(grid),
+                            evaluator=RegressionEvaluator(labelCol="__label", metricName="mae"))
+        best = cv.fit(data).bestModel
+    finally:
+        prepared.unpersist()
     weights = best.coefficients.toArray()
     reg = float(best.getRegParam())
     rows = [(f, float(w) * scale, bool(abs(w) > 0), reg) for f, w in zip(features, weights)]

@@ -17,8 +17,8 @@ from .lookup import MAX_BROADCAST_ROWS, sized_broadcast
 
 
 def valid_range(c: Column, lo: float | None = None, hi: float | None = None) -> Column:
-    """True where ``c`` is non-null and within [lo, hi] (either bound optional)."""
-    cond = c.isNotNull()
+    """True where ``c`` is non-null, not NaN and within [lo, hi] (either bound optional)."""
+    cond = c.isNotNull() & ~F.isnan(c)
     if lo is not None:
         cond = cond & (c >= F.lit(lo))
     if hi is not None:
@@ -66,11 +66,19 @@ def fill_with_group_median(df: DataFrame, column: str, keys: list[str],
     return out.select(*df.columns)
 
 
+def above(c: Column, bound: float) -> Column:
+    """True where ``c`` is a number above ``bound``; null and NaN never qualify.
+
+    The comparison comes first so that it is pushed into the Parquet scan.
+    """
+    return (c > F.lit(bound)) & ~F.isnan(c)
+
+
 def drop_out_of_range(df: DataFrame, column: str, lo: float | None = None,
                       hi: float | None = None) -> DataFrame:
-    """Keep rows whose ``column`` is null or within [lo, hi]."""
+    """Keep rows whose ``column`` is missing (null or NaN) or within [lo, hi]."""
     c = F.col(column)
-    return df.where(c.isNull() | valid_range(c, lo, hi))
+    return df.where(c.isNull() | F.isnan(c) | valid_range(c, lo, hi))
 
 
 def drop_unidentified(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -10,8 +10,10 @@ The cleaning chain, for every listing row:
 3. fill: where the cleaned brand is null, take the brand the model-to-brand
    dictionary gives for the cleaned model; a present brand is never replaced.
 
-The plan is one scan of the listings, three broadcast hash joins against the
-(size-checked) dictionaries and one projection - no shuffle of the listings.
+Row-level output runs the chain once per distinct raw spelling and joins the
+small result back by raw value (one scan, two broadcast hash joins); reports
+that only count run it on distinct (brand, model) pairs.  Neither shuffles the
+listings.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from ..operators.lookup import MAX_BROADCAST_ROWS, lookup
 from ..sources.dictionaries import (brand_dictionary, fill_dictionary,
                                     model_alias_dictionary)
 from ..sources.tables import FEATURE_COLUMNS, SCHEMAS, read_table
-from ..workspace import fresh_folder
+from ..workspace import fresh_folder, shared_root
 
 
 @dataclass
@@ -125,15 +127,55 @@ def clean_trace(listings: DataFrame, dicts: CleaningDictionaries) -> DataFrame:
     return with_brand_fill(df, dicts)
 
 
+def spelling_maps(listings: DataFrame, dicts: CleaningDictionaries
+                  ) -> tuple[DataFrame, DataFrame]:
+    """The cleaning chain applied once per distinct raw spelling.
+
+    Returns (brand map: brand -> brand_cleaned, model map: model ->
+    model_cleaned, brand_from_model), keyed by the exact raw value; null raw
+    values are left out, since they clean to null.
+    """
+    brands = listings.select("brand").where(F.col("brand").isNotNull()).distinct()
+    brand_map = with_canonical_brand(brands, dicts).select("brand", "brand_cleaned")
+    models = listings.select("model").where(F.col("model").isNotNull()).distinct()
+    traced = with_canonical_model(models, dicts)
+    model_map = lookup(traced, "model_cleaned", dicts.fill, "model", "brand", "brand_from_model",
+                       broadcast=dicts.broadcast("fill")).select("model", "model_cleaned", "brand_from_model")
+    return brand_map, model_map
+
+
+def _fixed_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """``df`` written to the shared checkpoint folder if it has at most ``max_rows`` rows."""
+    shared_root(df.sparkSession)
+    fixed = df.checkpoint(eager=True)
+    return fixed if fixed.limit(max_rows + 1).count() <= max_rows else None
+
+
 def clean_frame(listings: DataFrame, dicts: CleaningDictionaries,
-                drop_target: bool = True) -> DataFrame:
+                drop_target: bool = True, by_spelling: bool = True) -> DataFrame:
     """The cleaned feature table: listing columns, brand and model replaced.
 
     The price target is dropped unless ``drop_target`` is false (for fitting
     models, where the label must stay on its row).
+
+    Spellings repeat heavily, so by default the regexes and lookups run once
+    per distinct raw brand and model (:func:`spelling_maps`); the two maps are
+    written to the shared checkpoint folder and, when their size is within the
+    broadcast limit, joined back to the rows by raw value - one scan, two
+    broadcast joins, no shuffle of the listings.  Streams, or maps too large
+    to broadcast, evaluate the chain on every row instead.
     """
-    trace = clean_trace(listings, dicts)
     cols = [c for c in listings.columns if c != "price" or not drop_target]
+    if by_spelling and not listings.isStreaming:
+        brand_map, model_map = spelling_maps(listings, dicts)
+        brand_map, model_map = _fixed_small(brand_map), _fixed_small(model_map)
+        if brand_map is not None and model_map is not None:
+            joined = (listings.join(F.broadcast(brand_map), "brand", "left")
+                      .join(F.broadcast(model_map), "model", "left"))
+            renamed = {"brand": F.coalesce(F.col("brand_cleaned"), F.col("brand_from_model")).alias("brand"),
+                       "model": F.col("model_cleaned").alias("model")}
+            return joined.select(*[renamed.get(c, F.col(c)) for c in cols])
+    trace = clean_trace(listings, dicts)
     renamed = {"brand": F.col("brand_final").alias("brand"),
                "model": F.col("model_cleaned").alias("model")}
     return trace.select(*[renamed.get(c, F.col(c)) for c in cols])

@@ -91,7 +91,7 @@ def compare_train_test_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five training listings in stored order."""
-    return profile.first_rows(read_table(spark, data_dir, "car_train"), 5)
+    return profile.first_rows(read_table(spark, data_dir, "car_train", spread=False), 5)
 
 
 def feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def cleaned_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def future_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned listings registered after 2020."""
-    return cleaned_listings(spark, data_dir).where(F.col("year") > COLLECTION_YEAR)
+    return cleaned_listings(spark, data_dir).where(repair.above(F.col("year"), COLLECTION_YEAR))
 
 
 def drop_future_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,8 @@ def replace_future_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years after 2020 replaced with the median valid year of the same brand and model."""
     cars, bound = _cleaned_with_bound(spark, data_dir)
     return repair.fill_with_group_median(cars, "year", GROUP_KEYS, valid=_valid_year(),
-                                         replace=F.col("year") > COLLECTION_YEAR, max_groups=bound)
+                                         replace=repair.above(F.col("year"), COLLECTION_YEAR),
+                                         max_groups=bound)
 
 
 def repaired_years(df: DataFrame, max_groups: int | None = None) -> DataFrame:
@@ -104,7 +105,7 @@ def inspect_year_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         for k in ["n", "q1", "median", "q3", "lower_fence", "upper_fence", "lower_whisker",
                   "upper_whisker", "n_outliers"]])))
     flags = cars.agg(
-        F.count_if(F.col("year") > COLLECTION_YEAR).alias("future"),
+        F.count_if(repair.above(F.col("year"), COLLECTION_YEAR)).alias("future"),
         F.count_if((F.col("mileage") < 1000) & (F.col("previous_owners") == 0)).alias("nearly_new"))
     counts = flags.select(F.inline(F.array(
         F.struct(F.lit("anomaly").alias("section"), F.lit("future_years").alias("item"),

@@ -64,9 +64,39 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its declared schema."""
+# Tables whose rows carry the per-row work (regexes, parsing, model fitting).
+ROW_TABLES = {"car_train", "car_test", "listing_csv_lines"}
+
+# Smallest input share worth a task of its own when a scan is spread out.
+MIN_BYTES_PER_TASK = 512 * 1024
+
+
+def spread_partitions(df: DataFrame, min_bytes_per_task: int = MIN_BYTES_PER_TASK) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A large table is read in many more splits than there are cores, and is
+    returned unchanged.  A small one - a single Parquet row group, say - would
+    leave all per-row work to one task; it is dealt round-robin over at most one
+    task per core and per ``min_bytes_per_task`` of input.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    if splits >= cores:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    target = min(cores, max(1, -(-size // min_bytes_per_task)))
+    return df.repartition(target) if target > splits else df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` from ``data_dir`` with its declared schema.
+
+    Listing and line tables are spread over the cores when their scan is too
+    coarse (see :func:`spread_partitions`); pass ``spread=False`` to keep the
+    scan as it is, e.g. to read the stored position of each row.
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    return spread_partitions(df) if spread and name in ROW_TABLES else df

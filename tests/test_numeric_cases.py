@@ -131,3 +131,10 @@ def test_first_rows_stored_order(spark, tmp_path, n):
     spark.range(50).selectExpr("id", "id * 2 AS v").coalesce(1).write.parquet(path)
     got = profile.first_rows(spark.read.parquet(path), n).collect()
     assert [r["id"] for r in got] == list(range(n)) and [r["position"] for r in got] == list(range(1, n + 1))
+
+
+def test_nan_is_never_a_future_year(spark):
+    df = _values(spark, [2020, 2021, None, float("nan")], "year")
+    assert [r["year"] for r in df.where(repair.above(df["year"], 2020)).collect()] == [2021.0]
+    kept = sorted((r["year"] for r in repair.drop_out_of_range(df, "year", hi=2020).collect()), key=str)
+    assert len(kept) == 3 and 2021.0 not in kept

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from scrubdeck.plans import distributions, profiling
+from scrubdeck.plans import distributions, prices, profiling
 from scrubdeck.plans.cleaning import clean_frame, counted_trace, load_dictionaries
 from scrubdeck.sources.tables import read_table
 
@@ -15,16 +15,35 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def test_cleaning_plan_is_one_scan_and_broadcast_joins(spark, small_dir):
-    listings = read_table(spark, small_dir, "car_train")
-    plan = _plan(clean_frame(listings, load_dictionaries(spark, small_dir)))
+def test_row_cleaning_plan_is_one_scan_and_broadcast_joins(spark, small_dir):
+    listings = read_table(spark, small_dir, "car_train", spread=False)
+    plan = _plan(clean_frame(listings, load_dictionaries(spark, small_dir), by_spelling=False))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("BroadcastHashJoin") == 3
-    assert "SortMergeJoin" not in plan
-    # the only exchanges are the dictionaries' own (resolution and broadcast)
+    assert "SortMergeJoin" not in plan and "Exchange hashpartitioning(car_id" not in plan
+    assert plan.count("car_train.parquet") == 1
+
+
+def test_spelling_cleaning_plan_joins_small_maps(spark, small_dir):
+    listings = read_table(spark, small_dir, "car_train", spread=False)
+    plan = _plan(clean_frame(listings, load_dictionaries(spark, small_dir)))
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+    assert "regexp_replace" not in plan  # the regexes ran on the distinct spellings
     assert plan.count("car_train.parquet") == 1
 
 
+def test_both_cleaning_paths_agree(spark, data_root):
+    import os
+    for folder in ("sf0.001", "odd"):
+        data_dir = os.path.join(data_root, folder)
+        listings = read_table(spark, data_dir, "car_train")
+        dicts = load_dictionaries(spark, data_dir)
+        a = clean_frame(listings, dicts)
+        b = clean_frame(listings, dicts, by_spelling=False)
+        assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
 def test_counted_reports_aggregate_before_cleaning(spark, small_dir):
     plan = _plan(counted_trace(spark, small_dir))
     assert "partial_count" in plan and "BroadcastHashJoin" in plan
@@ -80,3 +99,15 @@ def test_approx_distinct_and_heavy_hitters(spark, medium_dir):
     assert all(v in top for v, f in exact.items() if f >= 0.01 * n)
     assert all(exact[v] >= 0.005 * n for v in top)
     assert all(abs(top[v] - exact[v]) <= 0.005 * n for v in top)
+
+
+def test_approx_median_price_within_rank_bound(spark, medium_dir):
+    exact = {}
+    for r in prices._priced(spark, medium_dir).select("brand", "model", "price").collect():
+        exact.setdefault((r["brand"], r["model"]), []).append(r["price"])
+    got = prices.approx_price_median_by_model(spark, medium_dir).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        values = sorted(exact[(r["brand"], r["model"])])
+        assert r["n"] == len(values)
+        assert _rank_ok(values, r["median_price"], 0.5, math.ceil(0.01 * len(values)))
