@@ -53,7 +53,3 @@ def normalize_model_key(c) -> Column:
                             F.lit(MODEL_KEY_DROP_PATTERN), F.lit(""))
     return F.nullif(kept, F.lit(""))
 
-
-def is_model_key_form(c) -> Column:
-    """True where ``c`` has the only form a model key can take."""
-    return _as_column(c).rlike(MODEL_KEY_FORM)

@@ -192,10 +192,6 @@ def _cleaned(spark: SparkSession, data_dir: str, table: str = "car_train") -> Da
     return clean_frame(read_table(spark, data_dir, table), load_dictionaries(spark, data_dir))
 
 
-def _trace(spark: SparkSession, data_dir: str, table: str = "car_train") -> DataFrame:
-    return clean_trace(read_table(spark, data_dir, table), load_dictionaries(spark, data_dir))
-
-
 # ---------------------------------------------------------------------------
 # Jobs
 # ---------------------------------------------------------------------------

@@ -67,25 +67,20 @@ def table_path(data_dir: str, name: str) -> str:
 # Tables whose rows carry the per-row work (regexes, parsing, model fitting).
 ROW_TABLES = {"car_train", "car_test", "listing_csv_lines"}
 
-# Smallest input share worth a task of its own when a scan is spread out.
-MIN_BYTES_PER_TASK = 512 * 1024
+# Most tasks a coarse scan is spread over.
+MAX_SPREAD = 64
 
 
-def spread_partitions(df: DataFrame, min_bytes_per_task: int = MIN_BYTES_PER_TASK) -> DataFrame:
+def spread_partitions(df: DataFrame, max_spread: int = MAX_SPREAD) -> DataFrame:
     """Spread a scan that yields fewer splits than the session has cores.
 
     A large table is read in many more splits than there are cores, and is
     returned unchanged.  A small one - a single Parquet row group, say - would
-    leave all per-row work to one task; it is dealt round-robin over at most one
-    task per core and per ``min_bytes_per_task`` of input.
+    leave all per-row work to one task; it is dealt round-robin over one task
+    per core, at most ``max_spread``.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits >= cores:
-        return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    target = min(cores, max(1, -(-size // min_bytes_per_task)))
-    return df.repartition(target) if target > splits else df
+    target = min(df.sparkSession.sparkContext.defaultParallelism, max_spread)
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:

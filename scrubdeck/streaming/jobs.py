@@ -34,11 +34,9 @@ from ..sources.tables import SCHEMAS, table_path
 from ..workspace import fresh_folder
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+def _is_single_file(spark: SparkSession, path: str, name: str) -> bool:
+    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
@@ -48,8 +46,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_dir(spark, path):
+    if not _is_single_file(spark, path, name):
         return reader.parquet(path)
+    # a table stored as one file: watch its folder for that file name
     folder, file_name = posixpath.split(path)
     return reader.option("pathGlobFilter", file_name).parquet(folder)
 

@@ -60,3 +60,18 @@ def test_matches_python_csv(spark, small_dir):
         row[0] = None if row[0] is None else int(row[0])
         expected.append(tuple(row))
     assert got == sorted(expected, key=repr)
+
+
+def test_read_csv_files(spark, tmp_path):
+    # made-up export files: a header, one quoted model, one NA token, one ragged line
+    folder = tmp_path / "export"
+    folder.mkdir()
+    (folder / "a.csv").write_text("\n".join([HEADER, ROW.format(model='" Corsa, 5dr"'),
+                                              ROW.format(model="NA"), "7,x"]) + "\n", encoding="utf-8")
+    (folder / "b.csv").write_text("\n".join([HEADER, ROW.format(model=" Kuga")]) + "\n", encoding="utf-8")
+    from scrubdeck.sources.csv_lines import read_csv_files
+    good, bad = read_csv_files(spark, str(folder))
+    assert sorted(r["model"] or "" for r in good.collect()) == ["", " Corsa, 5dr", " Kuga"]
+    rejected = bad.collect()
+    assert [(r["line"], r["reason"]) for r in rejected] == [("7,x", "field_count")]
+    assert rejected[0]["file_name"].endswith("a.csv")

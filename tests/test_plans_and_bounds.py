@@ -111,3 +111,15 @@ def test_approx_median_price_within_rank_bound(spark, medium_dir):
         values = sorted(exact[(r["brand"], r["model"])])
         assert r["n"] == len(values)
         assert _rank_ok(values, r["median_price"], 0.5, math.ceil(0.01 * len(values)))
+
+
+def test_spread_only_touches_coarse_scans(spark, tmp_path, medium_dir):
+    from scrubdeck.sources.tables import spread_partitions
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 100000, numPartitions=cores * 3)
+    assert spread_partitions(wide) is wide
+    one = read_table(spark, medium_dir, "car_train", spread=False)
+    spread = read_table(spark, medium_dir, "car_train")
+    assert one.rdd.getNumPartitions() < cores
+    assert one.rdd.getNumPartitions() <= spread.rdd.getNumPartitions() <= cores
+    assert spread.count() == one.count()
