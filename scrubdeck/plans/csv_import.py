@@ -38,7 +38,7 @@ def write_parsed(parsed: DataFrame, folder: str, mode: str = "errorifexists"
 
 
 def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CSV lines that are neither a header nor parseable, with the reason."""
+    """The CSV lines that are neither a header nor parseable, with the reason."""
     return rejected_lines(parse_lines(read_table(spark, data_dir, "listing_csv_lines")), LINE_KEYS)
 
 

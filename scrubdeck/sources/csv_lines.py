@@ -49,25 +49,37 @@ def _missing(text: Column) -> Column:
     return text.isin(MISSING_TOKENS)
 
 
+def _field_ok(text: Column) -> Column:
+    return _missing(text) | text.rlike(DECIMAL_PATTERN)
+
+
 def parse_lines(lines: DataFrame, line_col: str = "line",
                 columns=LISTING_COLUMNS) -> DataFrame:
     """Add ``fields`` (unquoted texts), ``n_fields`` and ``reason`` (null for a good line).
 
     ``reason`` is 'header' for header lines, 'field_count' for a wrong number of
     fields and 'bad_number' when a numeric field is neither missing nor a number.
+    The verdict is one fold over the fields (count them, and flag a bad numeric
+    field by its position), so a filter on ``reason`` that the optimizer moves
+    towards the scan still parses each line once.
     """
     header = ",".join(name for name, _ in columns)
-    numeric = [i for i, (_, t) in enumerate(columns) if not isinstance(t, T.StringType)]
-    raw = split_fields(F.col(line_col))
-    df = lines.withColumn("fields", F.transform(raw, unquote)).withColumn("n_fields", F.size(raw))
-    bad_number = F.lit(False)
-    for i in numeric:
-        text = F.col("fields")[i]
-        bad_number = bad_number | ~(_missing(text) | text.rlike(DECIMAL_PATTERN))
-    reason = (F.when(F.col(line_col) == header, F.lit("header"))
-              .when(F.col("n_fields") != len(columns), F.lit("field_count"))
-              .when(bad_number, F.lit("bad_number")))
-    return df.withColumn("reason", reason)
+    numeric = F.array(*[F.lit(not isinstance(t, T.StringType)) for _, t in columns])
+    df = lines.withColumn("fields", F.transform(split_fields(F.col(line_col)), unquote))
+    start = F.struct(F.lit(0).alias("n"), F.lit(False).alias("bad"))
+
+    def step(acc, text):
+        is_numeric = F.coalesce(F.get(numeric, acc["n"]), F.lit(False))
+        return F.struct((acc["n"] + 1).alias("n"),
+                        (acc["bad"] | (is_numeric & ~_field_ok(text))).alias("bad"))
+
+    def verdict(acc):
+        return (F.when(acc["n"] != len(columns), F.lit("field_count"))
+                .when(acc["bad"], F.lit("bad_number")))
+
+    reason = F.when(F.col(line_col) == header, F.lit("header")).otherwise(
+        F.aggregate(F.col("fields"), start, step, verdict))
+    return df.withColumn("n_fields", F.size("fields")).withColumn("reason", reason)
 
 
 def _typed(text: Column, dtype: T.DataType) -> Column:
