@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..workspace import shared_root
 from .ranking import average_ranks
 
 SPLIT_BUCKETS = 1_000_000
@@ -46,7 +47,9 @@ def spearman(df: DataFrame, features: list[str], target: str) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"`{f}`").cast("double").alias("x"),
                                F.col(f"`{target}`").cast("double").alias("y")) for f in features])
     long = df.select(F.inline(pairs)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    joint = long.groupBy("feature", "x", "y").agg(F.count(F.lit(1)).alias("c"))
+    # every later step reads the pair counts: fix them once in the shared checkpoint folder
+    shared_root(df.sparkSession)
+    joint = long.groupBy("feature", "x", "y").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
     x_counts = joint.groupBy("feature", "x").agg(F.sum("c").alias("c"))
     y_counts = joint.groupBy("feature", "y").agg(F.sum("c").alias("c"))
     x_ranks = average_ranks(x_counts, "feature", "x", "c", "rx").drop("c")
@@ -129,7 +132,8 @@ def chi_square_tests(df: DataFrame, columns: list[str]) -> DataFrame:
                                F.col(f"`{b}`").cast("string").alias("b")) for a, b in pairs])
     long = df.select(F.inline(cells)).where(F.col("a").isNotNull() & F.col("b").isNotNull())
     key = ["column_a", "column_b"]
-    observed = long.groupBy(*key, "a", "b").agg(F.count(F.lit(1)).alias("o"))
+    shared_root(df.sparkSession)
+    observed = long.groupBy(*key, "a", "b").agg(F.count(F.lit(1)).alias("o")).checkpoint(eager=True)
     rows = observed.groupBy(*key, "a").agg(F.sum("o").alias("ra"))
     cols = observed.groupBy(*key, "b").agg(F.sum("o").alias("cb"))
     sizes = observed.groupBy(*key).agg(F.sum("o").alias("n"),
