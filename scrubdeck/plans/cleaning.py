@@ -127,28 +127,30 @@ def clean_trace(listings: DataFrame, dicts: CleaningDictionaries) -> DataFrame:
     return with_brand_fill(df, dicts)
 
 
-def spelling_maps(listings: DataFrame, dicts: CleaningDictionaries
+def spelling_maps(spellings: DataFrame, dicts: CleaningDictionaries
                   ) -> tuple[DataFrame, DataFrame]:
     """The cleaning chain applied once per distinct raw spelling.
 
-    Returns (brand map: brand -> brand_cleaned, model map: model ->
-    model_cleaned, brand_from_model), keyed by the exact raw value; null raw
-    values are left out, since they clean to null.
+    ``spellings`` holds (kind, value) rows, kind 'brand' or 'model', one per
+    distinct non-null raw value.  Returns (brand map: brand -> brand_cleaned,
+    model map: model -> model_cleaned, brand_from_model), keyed by the exact
+    raw value.
     """
-    brands = listings.select("brand").where(F.col("brand").isNotNull()).distinct()
+    brands = spellings.where(F.col("kind") == "brand").select(F.col("value").alias("brand"))
     brand_map = with_canonical_brand(brands, dicts).select("brand", "brand_cleaned")
-    models = listings.select("model").where(F.col("model").isNotNull()).distinct()
+    models = spellings.where(F.col("kind") == "model").select(F.col("value").alias("model"))
     traced = with_canonical_model(models, dicts)
     model_map = lookup(traced, "model_cleaned", dicts.fill, "model", "brand", "brand_from_model",
                        broadcast=dicts.broadcast("fill")).select("model", "model_cleaned", "brand_from_model")
     return brand_map, model_map
 
 
-def _fixed_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """``df`` written to the shared checkpoint folder if it has at most ``max_rows`` rows."""
-    shared_root(df.sparkSession)
-    fixed = df.checkpoint(eager=True)
-    return fixed if fixed.limit(max_rows + 1).count() <= max_rows else None
+def distinct_spellings(listings: DataFrame) -> DataFrame:
+    """(kind, value): the distinct non-null raw brands and models, in one pass."""
+    both = listings.select(F.inline(F.array(
+        F.struct(F.lit("brand").alias("kind"), F.col("brand").alias("value")),
+        F.struct(F.lit("model").alias("kind"), F.col("model").alias("value")))))
+    return both.where(F.col("value").isNotNull()).distinct()
 
 
 def clean_frame(listings: DataFrame, dicts: CleaningDictionaries,
@@ -159,17 +161,20 @@ def clean_frame(listings: DataFrame, dicts: CleaningDictionaries,
     models, where the label must stay on its row).
 
     Spellings repeat heavily, so by default the regexes and lookups run once
-    per distinct raw brand and model (:func:`spelling_maps`); the two maps are
-    written to the shared checkpoint folder and, when their size is within the
-    broadcast limit, joined back to the rows by raw value - one scan, two
-    broadcast joins, no shuffle of the listings.  Streams, or maps too large
-    to broadcast, evaluate the chain on every row instead.
+    per distinct raw brand and model (:func:`spelling_maps`): one pass collects
+    the distinct spellings into the shared checkpoint folder, and when there
+    are few enough to broadcast, the two maps built from them are joined back
+    to the rows by raw value - two broadcast joins, no shuffle of the listings.
+    Streams, or spellings too many to broadcast, evaluate the chain on every
+    row instead.
     """
     cols = [c for c in listings.columns if c != "price" or not drop_target]
     if by_spelling and not listings.isStreaming:
-        brand_map, model_map = spelling_maps(listings, dicts)
-        brand_map, model_map = _fixed_small(brand_map), _fixed_small(model_map)
-        if brand_map is not None and model_map is not None:
+        shared_root(listings.sparkSession)
+        spellings = distinct_spellings(listings).checkpoint(eager=True)
+        sizes = {r["kind"]: r["count"] for r in spellings.groupBy("kind").count().collect()}
+        if max(sizes.values(), default=0) <= MAX_BROADCAST_ROWS:
+            brand_map, model_map = spelling_maps(spellings, dicts)
             joined = (listings.join(F.broadcast(brand_map), "brand", "left")
                       .join(F.broadcast(model_map), "model", "left"))
             renamed = {"brand": F.coalesce(F.col("brand_cleaned"), F.col("brand_from_model")).alias("brand"),
