@@ -7,7 +7,6 @@ tool draws them, Spark computes them over the whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import distribution as dist
 from ..sources.tables import read_table

@@ -24,13 +24,32 @@ def test_row_cleaning_plan_is_one_scan_and_broadcast_joins(spark, small_dir):
     assert plan.count("car_train.parquet") == 1
 
 
+def _ancestors(plan: str, marker: str) -> list[str]:
+    """Operator lines on the path from the node containing ``marker`` to the root."""
+    lines = plan.splitlines()
+    idx = next(i for i, line in enumerate(lines) if marker in line)
+
+    def depth(line):
+        stripped = line.lstrip(" :|+-")
+        return len(line) - len(stripped)
+
+    path, current = [], depth(lines[idx])
+    for line in reversed(lines[:idx]):
+        if line.strip() and depth(line) < current:
+            path.append(line)
+            current = depth(line)
+    return path
+
+
 def test_spelling_cleaning_plan_joins_small_maps(spark, small_dir):
     listings = read_table(spark, small_dir, "car_train", spread=False)
     plan = _plan(clean_frame(listings, load_dictionaries(spark, small_dir)))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
-    assert "regexp_replace" not in plan  # the regexes ran on the distinct spellings
-    assert plan.count("car_train.parquet") == 1
+    assert "SortMergeJoin" not in plan and plan.count("car_train.parquet") == 1
+    above_scan = _ancestors(plan, "car_train.parquet")
+    # the rows meet two broadcast joins and no regex: those ran on the distinct spellings
+    assert sum("BroadcastHashJoin" in line for line in above_scan) == 2
+    assert not any("regexp_replace" in line for line in above_scan)
 
 
 def test_both_cleaning_paths_agree(spark, data_root):
