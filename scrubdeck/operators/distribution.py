@@ -14,7 +14,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .profile import QUARTILES
 
 
 def with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -120,54 +119,36 @@ def box_statistics(df: DataFrame, columns: list[str], exact: bool = True,
     (column_name, n, q1, median, q3, iqr, lower_fence, upper_fence,
     lower_whisker, upper_whisker, n_outliers).  Whiskers are the furthest data
     values inside the 1.5 IQR fences.  First pass: quartiles of every column
-    in one aggregate; second pass: conditional min / max / count against the
-    broadcast fences, again one aggregate.
+    (:func:`scrubdeck.operators.profile.column_quartiles`); second pass: the
+    values, one (column, value) row each, against the broadcast fences (one row
+    per column), with conditional min / max / count per column.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(f"`{c}`").cast("double")
-        q = (F.percentile(x, F.array(*[F.lit(p) for p in QUARTILES])) if exact
-             else F.percentile_approx(x, [*QUARTILES], accuracy))
-        aggs += [F.count(x).alias(f"n{i}"), q.alias(f"q{i}")]
-    quart = df.agg(*aggs)
-    fences = []
-    for i in range(len(columns)):
-        q1, q3 = F.col(f"q{i}")[0], F.col(f"q{i}")[2]
-        iqr = q3 - q1
-        fences += [F.col(f"n{i}"), q1.alias(f"q1_{i}"), F.col(f"q{i}")[1].alias(f"med{i}"),
-                   q3.alias(f"q3_{i}"), iqr.alias(f"iqr{i}"),
-                   (q1 - 1.5 * iqr).alias(f"lf{i}"), (q3 + 1.5 * iqr).alias(f"uf{i}")]
-    fence_row = quart.select(*fences)
-    second = []
-    for i, c in enumerate(columns):
-        x = F.col(f"`{c}`").cast("double")
-        lf, uf = F.col(f"lf{i}"), F.col(f"uf{i}")
-        second += [F.min(F.when(x >= lf, x)).alias(f"lw{i}"),
-                   F.max(F.when(x <= uf, x)).alias(f"uw{i}"),
-                   F.count_if((x < lf) | (x > uf)).alias(f"no{i}")]
-    fence_cols = [c for i in range(len(columns)) for c in (f"lf{i}", f"uf{i}")]
-    cols = [F.col(f"`{c}`") for c in columns]
-    # a global aggregate always yields exactly one row, even over no input
-    tails = with_row(df.select(*cols), fence_row.select(*fence_cols)).agg(*second)
-    wide = with_row(fence_row, tails)
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"),
-                        F.col(f"q1_{i}").alias("q1"), F.col(f"med{i}").alias("median"),
-                        F.col(f"q3_{i}").alias("q3"), F.col(f"iqr{i}").alias("iqr"),
-                        F.col(f"lf{i}").alias("lower_fence"), F.col(f"uf{i}").alias("upper_fence"),
-                        F.col(f"lw{i}").alias("lower_whisker"), F.col(f"uw{i}").alias("upper_whisker"),
-                        F.col(f"no{i}").alias("n_outliers"))
-               for i, c in enumerate(columns)]
-    return wide.select(F.inline(F.array(*entries)))
+    from .profile import column_quartiles
+    quart = column_quartiles(df, columns, exact, accuracy)
+    iqr = F.col("q75") - F.col("q25")
+    fences = quart.select("column_name", "n", F.col("q25").alias("q1"), F.col("q50").alias("median"),
+                          F.col("q75").alias("q3"), iqr.alias("iqr"),
+                          (F.col("q25") - 1.5 * iqr).alias("lower_fence"),
+                          (F.col("q75") + 1.5 * iqr).alias("upper_fence"))
+    values = _long(df, columns).join(F.broadcast(fences.select("column_name", "lower_fence", "upper_fence")),
+                                     "column_name")
+    v, lf, uf = F.col("value"), F.col("lower_fence"), F.col("upper_fence")
+    tails = values.groupBy("column_name").agg(
+        F.min(F.when(v >= lf, v)).alias("lower_whisker"), F.max(F.when(v <= uf, v)).alias("upper_whisker"),
+        F.count_if((v < lf) | (v > uf)).alias("n_outliers"))
+    out = fences.join(tails, "column_name", "left")
+    return out.select("column_name", "n", "q1", "median", "q3", "iqr", "lower_fence", "upper_fence",
+                      "lower_whisker", "upper_whisker",
+                      F.coalesce(F.col("n_outliers"), F.lit(0)).cast("bigint").alias("n_outliers"))
 
 
 def box_outliers(df: DataFrame, column: str, keep: list[str], exact: bool = True) -> DataFrame:
     """Rows whose ``column`` lies outside the 1.5 IQR fences, with side 'low' or 'high'."""
+    from .profile import column_quartiles
     x = F.col(f"`{column}`").cast("double")
-    q = (F.percentile(x, F.array(*[F.lit(p) for p in QUARTILES])) if exact
-         else F.percentile_approx(x, [*QUARTILES], 10000))
-    quart = df.agg(q.alias("q")).select(
-        (F.col("q")[0] - 1.5 * (F.col("q")[2] - F.col("q")[0])).alias("__lf"),
-        (F.col("q")[2] + 1.5 * (F.col("q")[2] - F.col("q")[0])).alias("__uf"))
-    flagged = with_row(df, quart).withColumn(
+    quart = column_quartiles(df, [column], exact)
+    fences = quart.select((F.col("q25") - 1.5 * (F.col("q75") - F.col("q25"))).alias("__lf"),
+                          (F.col("q75") + 1.5 * (F.col("q75") - F.col("q25"))).alias("__uf"))
+    flagged = with_row(df, fences).withColumn(
         "side", F.when(x < F.col("__lf"), "low").when(x > F.col("__uf"), "high"))
     return flagged.where(F.col("side").isNotNull()).select(*keep, "side")

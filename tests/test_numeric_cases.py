@@ -138,3 +138,24 @@ def test_nan_is_never_a_future_year(spark):
     assert [r["year"] for r in df.where(repair.above(df["year"], 2020)).collect()] == [2021.0]
     kept = sorted((r["year"] for r in repair.drop_out_of_range(df, "year", hi=2020).collect()), key=str)
     assert len(kept) == 3 and 2021.0 not in kept
+
+
+def test_distributed_quartiles_equal_percentile(spark, small_dir):
+    from scrubdeck.sources.tables import read_table
+    df = read_table(spark, small_dir, "car_train")
+    cols = ["car_id", "year", "price", "mileage", "has_damage"]
+    by_counter = {r["column_name"]: tuple(r)[1:] for r in profile.column_quartiles(df, cols).collect()}
+    by_rank = {r["column_name"]: tuple(r)[1:] for r in profile.column_quartiles(df, cols, max_counters=0).collect()}
+    assert by_counter.keys() == by_rank.keys()
+    for c in cols:
+        assert by_counter[c][0] == by_rank[c][0]
+        assert all(math.isclose(a, b, rel_tol=1e-12) for a, b in zip(by_counter[c][1:], by_rank[c][1:])), c
+
+
+def test_distributed_quartiles_small_cases(spark):
+    from scrubdeck.operators.quantiles import exact_quantiles
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 3.0), ("a", 4.0), ("b", 7.0),
+                                ("c", None), ("d", 5.0), ("d", 5.0), ("d", 9.0)], "g string, v double")
+    got = {r["g"]: (r["n"], r["q0"], r["q1"], r["q2"])
+           for r in exact_quantiles(df, "g", "v", [0.25, 0.5, 0.75]).collect()}
+    assert got == {"a": (4, 1.75, 2.5, 3.25), "b": (1, 7.0, 7.0, 7.0), "d": (3, 5.0, 5.0, 7.0)}
