@@ -61,7 +61,7 @@ WITH split AS (
          regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS raw
   FROM listing_csv_lines),
 fielded AS (SELECT *, {field} AS f, len(raw) AS n_fields FROM split),
-judged AS (
+classified AS (
   SELECT *, CASE WHEN line = '{HEADER}' THEN 'header'
                  WHEN n_fields <> {len(HEADER_FIELDS)} THEN 'field_count'
                  WHEN {checks} THEN 'bad_number' END AS reason
@@ -85,8 +85,8 @@ def _typed_sql() -> str:
     return ", ".join(cols)
 
 
-PARSE_LISTING_CSV_SQL = _parsed_lines_sql() + f"SELECT {_typed_sql()} FROM judged WHERE reason IS NULL"
+PARSE_LISTING_CSV_SQL = _parsed_lines_sql() + f"SELECT {_typed_sql()} FROM classified WHERE reason IS NULL"
 
 REJECTED_CSV_LINES_SQL = _parsed_lines_sql() + """
-SELECT line_id, file_name, line_no, line, reason FROM judged
+SELECT line_id, file_name, line_no, line, reason FROM classified
 WHERE reason IS NOT NULL AND reason <> 'header'"""
