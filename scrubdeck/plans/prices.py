@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.profile import MAX_PERCENTILE_DISTINCT, QUARTILES
+from ..operators.quantiles import grouped_quartiles
 from ..sources.tables import read_table
 from .cleaning import cleaning_trace_sql, clean_frame, load_dictionaries
 
@@ -15,20 +17,27 @@ def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
                        drop_target=False)
 
 
-def price_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_by_model(spark: SparkSession, data_dir: str,
+                   max_counters: int = MAX_PERCENTILE_DISTINCT) -> DataFrame:
     """Count, mean, std, exact quartiles and extremes of prices per (brand, model).
 
-    Null brands or models form their own groups.  Exact quartiles hold one
-    counter per distinct price of a group; for groups with very many distinct
-    prices use :func:`approx_price_median_by_model`.
+    Null brands or models form their own groups.  Quartiles come from
+    :func:`scrubdeck.operators.quantiles.grouped_quartiles`: per-group
+    ``percentile`` while the price column has few enough distinct values,
+    distributed ranks otherwise.  Both group tables are small (one row per
+    brand and model pair) and are joined null-safely on the pair.
     """
+    priced = _priced(spark, data_dir)
     p = F.col("price")
-    q = F.percentile(p, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    out = _priced(spark, data_dir).groupBy("brand", "model").agg(
-        F.count(p).alias("n"), F.avg(p).alias("mean"), F.stddev_samp(p).alias("std"),
-        F.min(p).alias("min"), q.alias("q"), F.max(p).alias("max"))
-    return out.select("brand", "model", "n", "mean", "std", "min", F.col("q")[0].alias("q25"),
-                      F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max")
+    moments = priced.groupBy("brand", "model").agg(
+        F.avg(p).alias("mean"), F.stddev_samp(p).alias("std"), F.min(p).alias("min"),
+        F.max(p).alias("max"))
+    quart = (grouped_quartiles(priced, ["brand", "model"], "price", QUARTILES, max_counters)
+             .withColumnRenamed("brand", "__qb").withColumnRenamed("model", "__qm"))
+    cond = F.col("brand").eqNullSafe(F.col("__qb")) & F.col("model").eqNullSafe(F.col("__qm"))
+    out = moments.join(quart, cond)
+    return out.select("brand", "model", "n", "mean", "std", "min",
+                      F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max")
 
 
 def approx_price_median_by_model(spark: SparkSession, data_dir: str,

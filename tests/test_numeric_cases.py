@@ -159,3 +159,14 @@ def test_distributed_quartiles_small_cases(spark):
     got = {r["g"]: (r["n"], r["q0"], r["q1"], r["q2"])
            for r in exact_quantiles(df, "g", "v", [0.25, 0.5, 0.75]).collect()}
     assert got == {"a": (4, 1.75, 2.5, 3.25), "b": (1, 7.0, 7.0, 7.0), "d": (3, 5.0, 5.0, 7.0)}
+
+
+def test_grouped_quartiles_paths_agree(spark, small_dir):
+    from scrubdeck.plans import prices
+    by_counter = {(r["brand"], r["model"]): tuple(r)[2:] for r in prices.price_by_model(spark, small_dir).collect()}
+    by_rank = {(r["brand"], r["model"]): tuple(r)[2:]
+               for r in prices.price_by_model(spark, small_dir, max_counters=0).collect()}
+    assert by_counter.keys() == by_rank.keys()
+    for key, a in by_counter.items():
+        b = by_rank[key]
+        assert all((x is None and y is None) or math.isclose(x, y, rel_tol=1e-12) for x, y in zip(a, b)), key
