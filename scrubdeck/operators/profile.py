@@ -72,17 +72,14 @@ def null_profile(df: DataFrame) -> DataFrame:
 MAX_PERCENTILE_DISTINCT = 1_000_000
 
 
-def column_quartiles(df: DataFrame, columns: list[str], exact: bool = True, accuracy: int = 10000,
-                     max_counters: int = MAX_PERCENTILE_DISTINCT) -> DataFrame:
-    """(column_name, n, q25, q50, q75) per column, over non-null values as doubles.
+def _card(df: DataFrame, columns: list[str]) -> dict[str, int]:
+    row = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`").cast("double"), 0.05).alias(f"d{i}")
+                   for i, c in enumerate(columns)]).first()
+    return {c: row[f"d{i}"] for i, c in enumerate(columns)}
 
-    Exact quartiles interpolate linearly at position ``p*(n-1)``.  A first
-    HyperLogLog pass sizes each column: up to ``max_counters`` distinct values
-    it uses ``percentile``; an id-like column takes
-    :func:`scrubdeck.operators.quantiles.exact_quantiles`, which never holds a
-    column's distinct values in one task.  ``exact=False`` uses
-    ``percentile_approx`` (rank error at most n / ``accuracy``).
-    """
+
+def _quartile_parts(df: DataFrame, columns: list[str], exact: bool, accuracy: int,
+                    max_counters: int, moments: bool) -> DataFrame:
     from .quantiles import exact_quantiles
 
     def x(c):
@@ -90,56 +87,73 @@ def column_quartiles(df: DataFrame, columns: list[str], exact: bool = True, accu
 
     small, large = list(columns), []
     if exact and columns:
-        card = df.agg(*[F.approx_count_distinct(x(c), 0.05).alias(f"d{i}")
-                        for i, c in enumerate(columns)]).first()
-        small = [c for i, c in enumerate(columns) if card[f"d{i}"] <= max_counters]
+        card = _card(df, columns)
+        small = [c for c in columns if card[c] <= max_counters]
         large = [c for c in columns if c not in small]
+    extra = ["mean", "std", "min", "max"] if moments else []
     parts = []
     if small:
         probs = F.array(*[F.lit(p) for p in QUARTILES])
-        wide = df.agg(*[a for i, c in enumerate(small) for a in (
-            F.count(x(c)).alias(f"n{i}"),
-            (F.percentile(x(c), probs) if exact else F.percentile_approx(x(c), [*QUARTILES], accuracy))
-            .alias(f"q{i}"))])
-        parts.append(_rows_per_column(wide, [
+        aggs = []
+        for i, c in enumerate(small):
+            aggs += [F.count(x(c)).alias(f"n{i}"),
+                     (F.percentile(x(c), probs) if exact else F.percentile_approx(x(c), [*QUARTILES], accuracy))
+                     .alias(f"q{i}")]
+            if moments:
+                aggs += [F.avg(x(c)).alias(f"mean{i}"), F.stddev_samp(x(c)).alias(f"std{i}"),
+                         F.min(x(c)).alias(f"min{i}"), F.max(x(c)).alias(f"max{i}")]
+        parts.append(_rows_per_column(df.agg(*aggs), [
             F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"),
                      F.col(f"q{i}")[0].alias("q25"), F.col(f"q{i}")[1].alias("q50"),
-                     F.col(f"q{i}")[2].alias("q75")) for i, c in enumerate(small)]))
+                     F.col(f"q{i}")[2].alias("q75"), *[F.col(f"{e}{i}").alias(e) for e in extra])
+            for i, c in enumerate(small)]))
     if large:
         long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), x(c).alias("value"))
                                             for c in large])))
         found = exact_quantiles(long, "column_name", "value", QUARTILES)
         names = df.sparkSession.createDataFrame([(c,) for c in large], "column_name string")
-        parts.append(names.join(found, "column_name", "left").select(
+        part = names.join(found, "column_name", "left").select(
             "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-            F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75")))
+            F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"))
+        if moments:
+            aggs = [a for i, c in enumerate(large) for a in (
+                F.avg(x(c)).alias(f"mean{i}"), F.stddev_samp(x(c)).alias(f"std{i}"),
+                F.min(x(c)).alias(f"min{i}"), F.max(x(c)).alias(f"max{i}"))]
+            stats = _rows_per_column(df.agg(*aggs), [
+                F.struct(F.lit(c).alias("column_name"), *[F.col(f"{e}{i}").alias(e) for e in extra])
+                for i, c in enumerate(large)])
+            part = part.join(stats, "column_name")
+        parts.append(part)
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
+def column_quartiles(df: DataFrame, columns: list[str], exact: bool = True, accuracy: int = 10000,
+                     max_counters: int = MAX_PERCENTILE_DISTINCT) -> DataFrame:
+    """(column_name, n, q25, q50, q75) per column, over non-null values as doubles.
+
+    Exact quartiles interpolate linearly at position ``p*(n-1)``.  A first
+    HyperLogLog pass sizes each column: up to ``max_counters`` distinct values
+    it uses ``percentile``; an id-like column takes
+    :func:`scrubdeck.operators.quantiles.exact_quantiles`, which never holds a
+    column's distinct values in one task.  ``exact=False`` uses
+    ``percentile_approx`` (rank error at most n / ``accuracy``).
+    """
+    return _quartile_parts(df, columns, exact, accuracy, max_counters, moments=False)
+
+
 def describe(df: DataFrame, columns: list[str] | None = None, exact: bool = True,
-             accuracy: int = 10000) -> DataFrame:
+             accuracy: int = 10000, max_counters: int = MAX_PERCENTILE_DISTINCT) -> DataFrame:
     """n, mean, sample std, min, quartiles and max per numeric column.
 
-    Moments and extremes come from one aggregation pass; quartiles from
-    :func:`column_quartiles` (exact by default, ``exact=False`` for
-    ``percentile_approx``, whose results are data values).
+    Quartiles as in :func:`column_quartiles`; columns on the ``percentile``
+    path get their moments and extremes from the same single aggregate.
     """
     columns = columns or numeric_columns(df)
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(f"`{c}`").cast("double")
-        aggs += [F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"),
-                 F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
-    moments = _rows_per_column(df.agg(*aggs), [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"mean{i}").alias("mean"),
-                 F.col(f"std{i}").alias("std"), F.col(f"min{i}").alias("min"),
-                 F.col(f"max{i}").alias("max")) for i, c in enumerate(columns)])
-    quartiles = column_quartiles(df, columns, exact, accuracy)
-    return moments.join(quartiles, "column_name").select(
-        "column_name", "n", "mean", "std", "min", "q25", "q50", "q75", "max")
+    out = _quartile_parts(df, columns, exact, accuracy, max_counters, moments=True)
+    return out.select("column_name", "n", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def stored_order(df: DataFrame, position: str = "position") -> DataFrame:

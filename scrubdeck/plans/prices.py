@@ -23,19 +23,17 @@ def price_by_model(spark: SparkSession, data_dir: str,
 
     Null brands or models form their own groups.  Quartiles come from
     :func:`scrubdeck.operators.quantiles.grouped_quartiles`: per-group
-    ``percentile`` while the price column has few enough distinct values,
-    distributed ranks otherwise.  Both group tables are small (one row per
-    brand and model pair) and are joined null-safely on the pair.
+    ``percentile`` (in one aggregate with the moments) while the price column
+    has few enough distinct values - sized on the raw table, since cleaning
+    leaves prices alone - and distributed ranks otherwise.
     """
-    priced = _priced(spark, data_dir)
     p = F.col("price")
-    moments = priced.groupBy("brand", "model").agg(
-        F.avg(p).alias("mean"), F.stddev_samp(p).alias("std"), F.min(p).alias("min"),
-        F.max(p).alias("max"))
-    quart = (grouped_quartiles(priced, ["brand", "model"], "price", QUARTILES, max_counters)
-             .withColumnRenamed("brand", "__qb").withColumnRenamed("model", "__qm"))
-    cond = F.col("brand").eqNullSafe(F.col("__qb")) & F.col("model").eqNullSafe(F.col("__qm"))
-    out = moments.join(quart, cond)
+    distinct = read_table(spark, data_dir, "car_train").agg(
+        F.approx_count_distinct(p, 0.05).alias("d")).first()["d"]
+    moments = [F.avg(p).alias("mean"), F.stddev_samp(p).alias("std"), F.min(p).alias("min"),
+               F.max(p).alias("max")]
+    out = grouped_quartiles(_priced(spark, data_dir), ["brand", "model"], "price", QUARTILES,
+                            max_counters, distinct=distinct, extra=moments)
     return out.select("brand", "model", "n", "mean", "std", "min",
                       F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max")
 
