@@ -16,7 +16,8 @@ def components(links: DataFrame) -> DataFrame:
     checkpoint folder; a lost executor costs one round at most.
     """
     shared_root(links.sparkSession)
-    both = links.select("a", "b").union(links.select("b", "a")).toDF("node", "other").distinct().checkpoint()
+    ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    both = links.select(ways.alias("way")).select("way.*").toDF("node", "other").distinct().checkpoint()
     labels = both.groupBy("node").agg(F.least("node", F.min("other")).alias("component")).checkpoint()
     while True:
         near = (both.join(labels.toDF("other", "label"), "other").groupBy("node").agg(F.min("label").alias("label")))

@@ -37,6 +37,10 @@ COUNTERS = 1 << 18
 MOST_MATCHES = 5
 #: Cost of verifying a candidate, in units of finding one shared shingle.
 VERIFY_COST = 8.0
+#: Up to so many keys (16 MB) of candidates are sent to all tasks; beyond, texts and keys are shuffled.
+BROADCAST_KEYS = 2_000_000
+#: Least length of the sketches that rule pairs out.
+PARITY_BITS = 2048
 
 
 def _slot(shingles: np.ndarray) -> np.ndarray:
@@ -44,7 +48,7 @@ def _slot(shingles: np.ndarray) -> np.ndarray:
 
 
 def shingle_counts(docs: DataFrame, text: str) -> np.ndarray:
-    """In how many documents the shingles of each counter occur, over all documents."""
+    """In how many documents the shingles of each counter occur, over all documents; 0 for rare ones."""
     def run(columns: dict[str, list]) -> dict[str, list]:
         counts = np.bincount(_slot(np.concatenate(shingle_sets(columns["text"]))), minlength=COUNTERS)
         slots = np.flatnonzero(counts)
@@ -54,69 +58,112 @@ def shingle_counts(docs: DataFrame, text: str) -> np.ndarray:
              .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
     out = np.zeros(COUNTERS, np.int64)
     out[found["slot"].to_numpy()] = found["n"].to_numpy()
-    return out
+    # what chance alone puts into a counter says nothing: such shingles are equally rare
+    usual = np.median(out)
+    return np.where(out <= usual + 5 * np.sqrt(usual) + 3, 0, out - int(usual))
 
 
 def prefix(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
-    """The shingles through which a document meets others, rarest first, and the matches it asks for."""
+    """The shingles (sorted) through which a document meets others, rarest first, and the matches it asks for."""
     n = len(shingles)
     if not n:
         return shingles, 1
-    usual = np.median(counts)  # what chance alone puts into a counter
     rare = n - (4 * n + 4) // 5 + 1
     longest = min(n, rare + MOST_MATCHES - 1)
     common = counts[_slot(shingles)]
-    # below twice the usual count a counter says nothing: all such shingles are equally rare
-    common = np.where(common <= 2 * usual + 3, 0, common)
-    first = np.lexsort((shingles, common))[:longest]
+    first = np.argsort(common, kind="stable")[:longest]
     met = np.cumsum(common[first])[rare - 1:]
     asked = np.arange(1, len(met) + 1)
     matches = int(asked[np.argmin(met + VERIFY_COST * met / asked)])
     return shingles[first[:rare + matches - 1]], matches
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each class of shingles, whether the set has an odd number of them.
+
+    There are two to four classes to a shingle, PARITY_BITS at least: always a power of two, so
+    that the two halves of a long sketch, laid over each other, are the sketch of half the length.
+    """
+    classes = max(PARITY_BITS, 1 << (2 * len(shingles)).bit_length())
+    odd = np.bincount((shingles & np.uint64(classes - 1)).astype(np.int64), minlength=classes) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _differing(a: str, b: str) -> Column:
+    """In how many classes two sketches differ; the longer one is folded to the other's length."""
+    def folded(one: str, other: str) -> Column:
+        half = (F.size(one) / 2).cast("int")
+        return F.when(F.size(one) > F.size(other), F.zip_with(
+            F.slice(one, F.lit(1), half), F.slice(one, half + 1, half), lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(one))
+
+    differ = F.zip_with(folded(a, b), folded(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(differ, F.lit(0), lambda s, x: s + F.coalesce(x, F.lit(0)))
+
+
 def _sketched(docs: DataFrame, key: str, text: str, counts: np.ndarray) -> DataFrame:
     """Per row the size and digest of its shingle set, its prefix and the matches it asks for."""
     def run(columns: dict[str, list]) -> dict[str, list]:
         sets = shingle_sets(columns["text"])
         found = [prefix(s, counts) for s in sets]
         return {"doc": columns["doc"], "n": [len(s) for s in sets],
+                "parity": [parities(s) for s in sets],
                 "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
                 "tokens": [p.view(np.int64) for p, _ in found], "asked": [m for _, m in found]}
 
     return map_batches(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), run,
-                       "doc bigint, n bigint, digest binary, tokens array<bigint>, asked int")
+                       "doc bigint, n bigint, parity array<bigint>, digest binary, tokens array<bigint>, asked int")
 
 
 def _meetings(sets: DataFrame) -> DataFrame:
-    """Shared prefix shingles: token, doc, n, asked, ``own`` and ``at_most``.
+    """Shared prefix shingles: token, doc, n, asked, ``own`` and ``alone``.
 
-    ``own`` counts the earlier shingles of the document that no other prefix
-    holds.  No partner has them, which bounds the overlap and so the size of a partner
-    (``at_most``).  A shingle whose partners are all larger is dropped.
+    ``own`` counts the document's earlier shingles that no other prefix holds, ``alone``
+    those before its last shared one.  No partner has them, which bounds the overlap and
+    so the size of a partner.  A shingle whose partners are all larger is dropped.
     """
-    tokens = sets.select("doc", "n", "asked", F.posexplode("tokens").alias("place", "token"))
-    shared = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1").select("token")
-    seen = Window.partitionBy("doc").orderBy("place")
-    kept = (tokens.join(shared, "token").withColumn("own", F.col("place") - F.row_number().over(seen) + 1)
-            .withColumn("at_most", F.floor((9 * (F.col("n") - F.col("own")) - 4 * F.col("n")) / 4))
-            .where("5 * at_most >= 4 * n").drop("place").checkpoint())
-    least = kept.groupBy("token").agg(F.min("n").alias("least"), F.count("*").alias("holders")).where("holders > 1")
-    return kept.join(least.drop("holders"), "token").where("least <= at_most").drop("least")
-
-
-def _fits(a: str, b: str) -> Column:
-    """Whether the sizes of two holders of a shingle, and what each has alone, allow a link."""
-    n_a, n_b, most_a, most_b = (F.col(f"{s}.{c}") for c in ("n", "at_most") for s in (a, b))
-    return (n_b <= most_a) & (n_a <= most_b) & (5 * n_a >= 4 * n_b) & (5 * n_b >= 4 * n_a)
-
+    tokens = sets.select("doc", F.posexplode("tokens").alias("place", "token"))
+    shared = (tokens.withColumn("holders", F.count("*").over(Window.partitionBy("token")))
+              .where("holders > 1").drop("holders"))
+    of_doc = Window.partitionBy("doc")
+    kept = (shared.join(sets.select("doc", "n", "asked"), "doc")
+            .withColumn("own", F.col("place") - F.row_number().over(of_doc.orderBy("place")) + 1)
+            .withColumn("alone", F.max("own").over(of_doc)).drop("place").where("5 * (n - own) >= 4 * n").checkpoint())
+    least = (kept.groupBy("token").agg(F.min("n").alias("least"), F.count("*").alias("holders"))
+             .where("holders > 1").drop("holders"))
+    return kept.join(least, "token").where("4 * (n + least) <= 9 * (n - own)").drop("least")
+
+
+def _paired(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
+    """Pairs (a, b) of holders of the same shingle whose sizes, and what each has alone, allow a link."""
+    n_a, n_b = F.col("x.n"), F.col("y.n")
+    met = left.alias("x").join(right.alias("y"), (F.col("x.token") == F.col("y.token")) & (5 * n_a >= 4 * n_b)
+                               & (5 * n_b >= 4 * n_a) & F.expr(condition)
+                               & F.expr("9 * least(x.n - x.own, y.n - y.own) >= 4 * (x.n + y.n)"))
+    return (met.groupBy(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
+            .agg(F.count("*").alias("shared"), F.min(F.least("x.asked", "y.asked")).alias("asked")))
+
+
+def _verified(pairs: DataFrame, found: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The pairs (a, b) that link, compared on the whole sets of their documents.
+
+    Each class of shingles whose parity differs holds a shingle that only one of the two has.
+    Counting them rules most pairs out before any set is sent.
+    """
+    def run(columns: dict[str, list]) -> dict[str, list]:
+        return {"doc": columns["doc"], "shingles": [s.view(np.int64) for s in shingle_sets(columns["text"])]}
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that link, compared on their whole sets."""
+    side = lambda name: found.select(F.col("doc").alias(name), F.col("n").alias(f"n_{name}"), F.col("parity").alias(f"odd_{name}"))
+    pairs = (pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
+             .where(9 * _differing("odd_a", "odd_b") <= F.col("n_a") + F.col("n_b")).select("a", "b").checkpoint())
+    members = pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct().checkpoint()
+    if members.count() <= BROADCAST_KEYS:
+        members = F.broadcast(members)
+    sets = map_batches(docs.join(members, key, "left_semi").select(F.col(key).alias("doc"), F.col(text).alias("text")), run,
+                       "doc bigint, shingles array<bigint>").checkpoint()
     one = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("of_a"))
     two = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.select("a", "b").join(one, "a").join(two, "b")
+    return (pairs.join(one, "a").join(two, "b")
             .where(100 * both >= 80 * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"))
 
 
@@ -132,32 +179,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     found = _sketched(docs, key, text, shingle_counts(docs, text)).checkpoint()
     same = (found.where("n > 0").groupBy("digest")
             .agg(F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("asked").alias("asked"),
-                 F.first("tokens").alias("tokens")).where("doc IS NOT NULL").checkpoint())
+                 F.first("tokens").alias("tokens")).where("doc IS NOT NULL"))
     met = _meetings(same).checkpoint()
 
-    def run(columns: dict[str, list]) -> dict[str, list]:
-        return {"doc": columns["doc"], "shingles": [s.view(np.int64) for s in shingle_sets(columns["text"])]}
-
-    involved = docs.join(met.select(F.col("doc").alias(key)).distinct(), key, "left_semi")
-    sets = map_batches(involved.select(F.col(key).alias("doc"), F.col(text).alias("text")), run,
-                       "doc bigint, shingles array<bigint>").checkpoint()
-
     # each shingle's hub: of the documents that hold it, the one with the least of its own
-    hubs = met.groupBy("token").agg(F.min(F.struct("own", "doc", "n", "at_most")).alias("hub")).select("token", "hub.*")
-    starred = (met.alias("x").join(hubs.alias("h"), "token").where((F.col("x.doc") != F.col("h.doc")) & _fits("x", "h"))
-               .select(F.col("x.doc").alias("a"), F.col("h.doc").alias("b")).distinct())
-    stars = _verified(starred, sets).checkpoint()
+    hubs = (met.groupBy("token").agg(F.min(F.struct("alone", "doc", "n", "own", "asked")).alias("hub"))
+            .select("token", "hub.*"))
+    starred = _paired(met, hubs, "x.doc <> y.doc")
+    stars = _verified(starred, found, docs, key, text).checkpoint()
     groups = components(stars).toDF("doc", "grouped")
 
     labelled = (met.join(groups, "doc", "left").withColumn("grouped", F.coalesce("grouped", "doc")))
     mixed = labelled.groupBy("token").agg(F.min("grouped").alias("low"), F.max("grouped").alias("high"))
     open_ = labelled.join(mixed.where("low < high").select("token"), "token").checkpoint()
-    pairs = (open_.alias("x").join(open_.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("x.doc") < F.col("y.doc"))
-                                   & (F.col("x.grouped") != F.col("y.grouped")) & _fits("x", "y"))
-             .groupBy(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
-             .agg(F.count("*").alias("shared"), F.min(F.least("x.asked", "y.asked")).alias("asked"))
-             .where("shared >= asked"))
-    linked = components(stars.union(_verified(pairs, sets))).toDF("doc", "component")
+    pairs = _paired(open_, open_, "x.doc < y.doc AND x.grouped <> y.grouped").where("shared >= asked")
+    linked = components(stars.union(_verified(pairs, found, docs, key, text))).toDF("doc", "component")
 
     members = (same.select("digest", "doc").join(linked, "doc", "left")
                .select("digest", F.coalesce("component", "doc").alias("component")))
