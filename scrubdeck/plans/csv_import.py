@@ -52,13 +52,13 @@ def _parsed_lines_sql() -> str:
     numeric = [i for i, n in enumerate(HEADER_FIELDS)
                if n not in ("brand", "model", "transmission", "fuel_type")]
     checks = " OR ".join(f"NOT (f[{i + 1}] IN ({tokens}) OR regexp_full_match(f[{i + 1}], "
-                         f"'{DECIMAL_PATTERN[1:-1]}'))" for i in numeric)
+                         f"'{DECIMAL_PATTERN[1:-2]}'))" for i in numeric)
     field = ("list_transform(raw, lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '\"') "
              "AND ends_with(x, '\"') THEN replace(x[2:-2], '\"\"', '\"') ELSE x END)")
     return f"""
 WITH split AS (
   SELECT line_id, file_name, line_no, line,
-         regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS raw
+         regexp_extract_all(',' || line, ',((?:[^,"]|"[^"]*(?:"|$))*)', 1) AS raw
   FROM listing_csv_lines),
 fielded AS (SELECT *, {field} AS f, len(raw) AS n_fields FROM split),
 classified AS (

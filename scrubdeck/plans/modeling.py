@@ -74,15 +74,16 @@ def validate_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_test_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on all cleaned training listings, predict the test listings, write the submission."""
+    """Fit on the training part of the cleaned listings, predict the test listings, write the submission."""
     dicts = load_dictionaries(spark, data_dir)
-    model = models.fit_price_model(_labelled(spark, data_dir))
+    model = models.fit_price_model(with_split(_labelled(spark, data_dir)).where("part = 'train'"))
     test = clean_frame(read_table(spark, data_dir, "car_test"), dicts)
     predicted = model.transform(test).select("car_id", F.col("prediction").alias("__p"))
     floor = F.lit(1.0)
     template = read_table(spark, data_dir, "submission_template").select("car_id")
+    # a listing without a prediction keeps a missing price, which the shape check reports
     submission = template.join(predicted, "car_id", "left").select(
-        "car_id", F.greatest(F.coalesce(F.col("__p"), F.lit(None)), floor).alias("price"))
+        "car_id", F.when(F.col("__p").isNotNull(), F.greatest("__p", floor)).alias("price"))
     return write_table(submission, spark, "predict_test_prices")
 
 

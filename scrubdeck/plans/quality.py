@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +34,8 @@ def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     the same partitioning without another exchange.
     """
     listings = read_table(spark, data_dir, "car_train")
-    cols = [F.col(c) for c in listings.columns]
+    # the hashes skip nulls, so which columns are null is hashed as well
+    cols = [x for c in listings.columns for x in (F.col(c), F.col(c).isNull())]
     narrow = listings.select("car_id", F.xxhash64(*cols).alias("fp1"), F.hash(*cols).alias("fp2"), "price")
     rows = (narrow.repartition("car_id")
             .groupBy("car_id", "fp1", "fp2", "price").agg(F.count(F.lit(1)).alias("k")))
@@ -62,12 +61,11 @@ def numeric_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         fraction = F.count_if(x != F.floor(x)) if whole else F.lit(0).cast("bigint")
         aggs += [F.count(x).alias(f"n{i}"), below.alias(f"lo{i}"), above.alias(f"hi{i}"),
                  fraction.alias(f"fr{i}")]
-    wide = listings.agg(*aggs)
-    frames = [wide.select(F.lit(column).alias("column_name"), F.col(f"n{i}").alias("n_values"),
-                          F.col(f"lo{i}").alias("below_range"), F.col(f"hi{i}").alias("above_range"),
-                          F.col(f"fr{i}").alias("not_whole"))
-              for i, column in enumerate(NUMERIC_RULES)]
-    return reduce(DataFrame.unionByName, frames)
+    rows = [F.struct(F.lit(column).alias("column_name"), F.col(f"n{i}").alias("n_values"),
+                     F.col(f"lo{i}").alias("below_range"), F.col(f"hi{i}").alias("above_range"),
+                     F.col(f"fr{i}").alias("not_whole"))
+            for i, column in enumerate(NUMERIC_RULES)]
+    return listings.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
 # ---------------------------------------------------------------------------

@@ -26,11 +26,12 @@ MISSING_TOKENS = ["", "NA", "N/A", "n/a", "nan", "NaN", "null", "NULL", "None",
                   "<NA>", "-NaN", "-nan", "#NA", "#N/A N/A", "1.#IND", "-1.#IND",
                   "1.#QNAN", "-1.#QNAN"]
 
-# A field after a comma: a quoted run or anything up to the next comma.  The line
-# gets a leading comma so every field, the first included, is found the same way.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# A field after a comma: quoted runs, in which commas count as text, and anything else up to
+# the next comma.  The line gets a leading comma so every field, the first included, is found
+# the same way.  The possessive quantifiers never go back, so a field may have any length.
+FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+(?:"|$))*+)'
 
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def split_fields(line: Column) -> Column:

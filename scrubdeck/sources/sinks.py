@@ -29,8 +29,8 @@ def write_frequency_json(counts: DataFrame, key: str, count: str, path: str) ->
     closing = first.select(F.when(F.col("first_k").isNull(), F.lit("{}")).otherwise(F.lit("}"))
                            .alias("value"), F.lit(2).alias("part"),
                            F.lit(None).cast("bigint").alias("o1"), F.lit(None).cast("string").alias("o2"))
-    ordered = lines.unionByName(closing).orderBy("part", "o1", "o2")
-    ordered.select("value").coalesce(1).write.mode("errorifexists").text(path)
+    ordered = lines.unionByName(closing).repartition(1).sortWithinPartitions("part", "o1", "o2")
+    ordered.select("value").write.mode("errorifexists").text(path)
 
 
 def read_frequency_json(spark: SparkSession, path: str, key: str = "key",

@@ -136,7 +136,8 @@ def run_null_counts(source: DataFrame, sink: str, checkpoint: str,
 
 
 def null_counts_result(spark: SparkSession, sink: str, columns: list[str]) -> DataFrame:
-    latest = latest_counts(spark, sink, ["__all"], columns).drop("__all")
+    # one row at most; a stream without rows has none, and nothing missing
+    latest = latest_counts(spark, sink, ["__all"], columns).agg(*(F.coalesce(F.max(f"`{c}`"), F.lit(0)).alias(c) for c in columns))
     return _batch_null_counts_from_wide(latest, columns)
 
 

@@ -16,15 +16,15 @@ def _one_col(spark, values, name="v"):
     return spark.createDataFrame([(v,) for v in values], f"{name} string")
 
 
-# Dictionary entries below are made up for the tests (maker and model names).
-BRANDS = [(1, "vw", "Volkswagen"), (2, "ud", "Audi"), (3, "audi", "Audi"), (4, "ford", "Ford"),
-          (5, "vw", "VW-old"), (6, "vw", "Volkswagen")]
-MODELS = [(1, "focus", "Focus"), (2, "3series", "3 Series"), (3, "ka+", "Ka+"),
-          (4, "xclass", "X-Class"), (5, "glcclass", "GLC"), (6, "Golf SV", "Golf SV"),
-          (7, "golfs", "Golf SV"), (8, "i3", "i3"), (9, "fabia", "Fabia")]
-FILL = [(1, "Focus", "Ford"), (2, "Fabia", "Skoda"), (3, "i3", "BMW"), (4, "Golf SV", "Volkswagen")]
-RULES = [RewriteRule(r"^([1-8])series?$", r"\1series"), RewriteRule(r"^([1-8])serie$", r"\1series"),
-         RewriteRule(r"^(gl[a-z])class$", r"\1class")]
+# Makers and models are made up for these tests.
+BRANDS = [(1, "tv", "Tarn Velo"), (2, "orlan", "Orlando Motors"), (3, "quill", "Quill"), (4, "brask", "Brask"),
+          (5, "tv", "Televan"), (6, "tv", "Tarn Velo")]
+MODELS = [(1, "heron", "Heron"), (2, "no7", "No. 7"), (3, "up+", "Up+"), (4, "duneone", "Dune One"),
+          (5, "Sea Fox", "Sea Fox"), (6, "seaf", "Sea Fox"), (7, "z9", "Z9"), (8, "marlow", "Marlow")]
+FILL = [(1, "Heron", "Brask"), (2, "Marlow", "Sorrel"), (3, "Z9", "Quill"), (4, "Sea Fox", "Tarn Velo")]
+# the order matters: the second rule works on what the first one writes
+RULES = [RewriteRule(r"^(?:number|nr)([0-9])$", r"n\1"), RewriteRule(r"^n([0-9])$", r"no\1"),
+         RewriteRule(r"^(dune)1$", r"\1one")]
 
 
 @pytest.fixture(scope="module")
@@ -37,11 +37,11 @@ def dicts(spark):
 
 
 BRAND_CASES = [
-    (" VW ", "vw", "Volkswagen"), ("ud", "ud", "Audi"), ("oyot", "oyot", None),
-    ("vw2", "vw", "Volkswagen"), ("B.M.W", "b m w", None), ("a+b&c", "a+b&c", None),
-    ("Mercedes-Benz", "mercedes benz", None), ("Škoda", "škoda", None), ("--", "", None),
-    (None, None, None), ("\tFo rd\x1c", "fo rd", None), ("FORD　", "ford", "Ford"),
-    ("Audi_", "audi", "Audi"),
+    (" TV ", "tv", "Tarn Velo"), ("orlan", "orlan", "Orlando Motors"), ("uill", "uill", None),
+    ("tv8", "tv", "Tarn Velo"), ("Q.U.L", "q u l", None), ("s+t&u", "s+t&u", None),
+    ("Brask-Orlan", "brask orlan", None), ("Ñandú", "ñandú", None), ("-.-", "", None),
+    (None, None, None), ("\tBra sk\x1c", "bra sk", None), ("BRASK\u3000", "brask", "Brask"),
+    ("Quill_", "quill", "Quill"),
 ]
 
 
@@ -54,10 +54,9 @@ def test_brand_normalise_and_lookup(spark, dicts):
 
 
 MODEL_CASES = [
-    (" FOCUS", "focus", "Focus"), (" 3 Serie", "3serie", "3 Series"), (" Ka+", "ka+", "Ka+"),
-    (" X-CLASS", "xclass", "X-Class"), (" GLC Class", "glcclass", "GLC"),
-    (" Golf SV", "golfsv", None), (" Golf S", "golfs", "Golf SV"), (" Polo", "polo", None),
-    (" I3", "i3", "i3"), (" -- ", None, None), (None, None, None), ("\tFo cus", "focus", "Focus"),
+    (" HERON", "heron", "Heron"), (" Number 7", "number7", "No. 7"), (" Nr. 7", "nr7", "No. 7"), (" Up+", "up+", "Up+"),
+    (" Dune-1", "dune1", "Dune One"), (" Sea Fox", "seafox", None), (" Sea F", "seaf", "Sea Fox"),
+    (" Pelican", "pelican", None), (" z-9", "z9", "Z9"), (" ?? ", None, None), (None, None, None), ("\tHe ron", "heron", "Heron"),
 ]
 
 
@@ -69,40 +68,45 @@ def test_model_key_rules_and_lookup(spark, dicts):
 
 
 def test_fill_never_overwrites(spark, dicts):
-    rows = [("ford", " Focus"), ("audi", " Focus"), (None, " Fabia"), (None, None), (None, " Polo")]
+    rows = [("brask", " Heron"), ("quill", " Heron"), (None, " Marlow"), (None, None), (None, " Pelican")]
     df = spark.createDataFrame(rows, "brand string, model string")
     out = [(r["brand"], r["model"]) for r in clean_frame(df, dicts).collect()]
-    assert sorted(out, key=str) == sorted([("Ford", "Focus"), ("Audi", "Focus"), ("Skoda", "Fabia"),
+    assert sorted(out, key=str) == sorted([("Brask", "Heron"), ("Quill", "Heron"), ("Sorrel", "Marlow"),
                                            (None, None), (None, None)], key=str)
 
 
 def test_latest_entry_wins_and_counts(spark):
     df = spark.createDataFrame(BRANDS, "entry_no int, alias string, brand string")
     got = {r["alias"]: (r["brand"], r["n_entries"]) for r in latest_entries(df, "alias", "brand").collect()}
-    assert got["vw"] == ("Volkswagen", 3)
-    assert got["ud"] == ("Audi", 1)
+    assert got["tv"] == ("Tarn Velo", 3)
+    assert got["orlan"] == ("Orlando Motors", 1)
 
 
 def test_lookup_keeps_row_count_with_hot_key(spark, dicts):
     # one spelling holds most rows; the lookup must neither drop nor multiply them
-    rows = [("vw", " Focus")] * 500 + [("ud", None)] * 10 + [(None, None)] * 5
+    rows = [("tv", " Heron")] * 500 + [("orlan", None)] * 10 + [(None, None)] * 5
     df = spark.createDataFrame(rows, "brand string, model string").repartition(7)
     assert clean_frame(df, dicts).count() == len(rows)
 
 
-def _python_brand(s):
-    if s is None:
+def expected_label(spelling):
+    """Lower case; white space and everything from the comma to the underscore part the words."""
+    if spelling is None:
         return None
-    s = s.strip().lower()
-    s = re.sub(r"[.,-_]", " ", s)
-    return " ".join(s.split())
+    words, word = [], ""
+    for c in spelling.strip().lower() + " ":
+        if not (c.isspace() or "," <= c <= "_"):
+            word += c
+        elif word:
+            words.append(word)
+            word = ""
+    return " ".join(words)
 
 
-def _python_key(s):
-    if s is None:
-        return None
-    s = re.sub(r"[^a-z0-9+]", "", str(s).lower())
-    return s or None
+def expected_key(spelling):
+    """The small letters a to z, digits and plus signs of the lower-case spelling, or nothing."""
+    allowed = set("abcdefghijklmnopqrstuvwxyz0123456789+")
+    return "".join(c for c in (spelling or "").lower() if c in allowed) or None
 
 
 ALPHABET = st.sampled_from(list("aAbZz09 +-_.,/@[^&\t\n\x0b\x1c\x1f  　ŠšéÉ#:;?"))
@@ -114,8 +118,8 @@ def test_normalisers_match_python(spark, values):
     df = _one_col(spark, values)
     got = df.select("v", normalize_brand_label("v").alias("b"), normalize_model_key("v").alias("k")).collect()
     for r in got:
-        assert r["b"] == _python_brand(r["v"]), repr(r["v"])
-        assert r["k"] == _python_key(r["v"]), repr(r["v"])
+        assert r["b"] == expected_label(r["v"]), repr(r["v"])
+        assert r["k"] == expected_key(r["v"]), repr(r["v"])
 
 
 def test_normalised_brand_is_idempotent(spark):

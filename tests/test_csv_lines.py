@@ -75,3 +75,17 @@ def test_read_csv_files(spark, tmp_path):
     rejected = bad.collect()
     assert [(r["line"], r["reason"]) for r in rejected] == [("7,x", "field_count")]
     assert rejected[0]["file_name"].endswith("a.csv")
+
+
+def test_quotes_anywhere_and_fields_of_any_length(spark):
+    from pyspark.sql import functions as F
+
+    from scrubdeck.sources.csv_lines import DECIMAL_PATTERN, split_fields, unquote
+    long = "x" * 100_000  # made up, as are all fields below
+    cases = {f'1,"{long},{long}",2': ["1", f"{long},{long}", "2"], '"abc"def,g': ['"abc"def', "g"],
+             'ab"c,d"e,f': ['ab"c,d"e', "f"], '"a ""b"", c",': ['a "b", c', ""], "": [""]}
+    df = spark.createDataFrame([(line,) for line in cases], "line string")
+    got = {r.line: r.f for r in df.select("line", F.transform(split_fields(F.col("line")), unquote).alias("f")).collect()}
+    assert got == cases
+    numbers = spark.createDataFrame([("0\r",), ("0\n",), ("-1.5",)], "n string")
+    assert [r.ok for r in numbers.select(F.col("n").rlike(DECIMAL_PATTERN).alias("ok")).collect()] == [False, False, True]
