@@ -38,6 +38,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
+_SIGN = re.compile(r"@[A-Za-z0-9]|[0-9]{3}")
 Span = tuple[str, int, int]
 
 
@@ -216,14 +217,23 @@ def fit(texts: list[str], seed: int = 7) -> Detector:
     return Detector(trees, tuple(limits))
 
 
+def surroundings(text: str | None) -> str:
+    """The stretches of ``text`` around digits and at signs, one to a line."""
+    parts, done = [], 0
+    while sign := _SIGN.search(text or "", done):
+        parts.append(text[max(done, sign.start() - 60):sign.end() + 120])
+        done = sign.end() + 120
+    return "\n".join(parts)
+
+
 def fit_on(docs: DataFrame, text: str = "text", at_most: int = TRAINING_TEXTS) -> Detector:
-    """Fit on the ``at_most`` texts with a digit or an at sign whose checksums come first.
+    """Fit on the ``at_most`` texts with digits or an at sign whose checksums come first.
 
     Only the surroundings of those characters reach the driver.
     """
-    around = F.regexp_extract_all(text, F.lit(r"(?s).{0,60}(?:@[A-Za-z0-9]|[0-9]{3}).{0,120}"), 0)
-    sample = (docs.where(F.size(around) > 0).select(F.array_join(around, "\n").alias("text"))
-              .distinct().orderBy(F.xxhash64("text"), "text").limit(at_most))
+    found = map_batches(docs.select(F.col(text).alias("text")), lambda c: {"text": [surroundings(t) for t in c["text"]]},
+                        "text string")
+    sample = found.where("text <> ''").distinct().orderBy(F.xxhash64("text"), "text").limit(at_most)
     return fit([r.text for r in sample.toLocalIterator()])
 
 
