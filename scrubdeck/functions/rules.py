@@ -1,38 +1,41 @@
 """Ordered rewrite rules, folded into one native expression.
 
-A rule list is short configuration (a handful of ``pattern -> replacement``
-pairs written in Python regular-expression syntax).  It is read once on the
-driver, translated to Java regex syntax, and folded into nested
-``regexp_replace`` calls: every rule is applied, in order, to the previous
-rule's result, replacing all non-overlapping matches left to right.
-
-Translation rules (Python -> Java):
-
-* replacement ``\\1``, ``\\12``, ``\\g<1>``, ``\\g<name>`` become group references;
-  a literal digit after a reference is escaped so ``\\g<1>0`` stays group 1 then ``0``;
-* replacement escapes ``\\n \\t \\r \\f \\v \\a \\b`` and ``\\\\`` become the characters
-  they stand for; a literal ``$`` is escaped;
-* pattern ``(?P<name>``, ``(?P=name)`` and ``\\Z`` become ``(?<name>``, ``\\k<name>``
-  and ``\\z``; patterns using ``\\d \\w \\s \\b`` get Java's Unicode classes as in Python.
-
-Constructs that cannot be translated raise ``ValueError`` rather than change
-meaning.
+A rule list is short configuration (``pattern -> replacement`` pairs written in
+Python regular-expression syntax).  It is read once on the driver, translated to
+Java regex syntax, and folded into nested ``regexp_replace`` calls: every rule is
+applied, in order, to the previous rule's result, replacing all non-overlapping
+matches left to right.
+
+The two syntaxes look alike but differ in what ``\\w``, ``\\s``, ``\\b``, ``\\v``, ``.`` and
+``$`` match, in what ``[`` and ``&&`` mean inside a character class, in open repeat
+counts such as ``{,3}``, and in group names.  Each of these is written out in
+the form that matches the same text in Java.  Named groups become numbered ones.
+What Java cannot express raises ``ValueError`` on the driver, before any row is read.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest rule list folded into one expression.
-MAX_RULES = 500
-
 _REPLACEMENT_ESCAPES = {"n": "\n", "t": "\t", "r": "\r", "f": "\f", "v": "\v",
                         "a": "\a", "b": "\b", "\\": "\\"}
 
+# What Python's classes hold, as members of a Java character class.
+_CLASSES = {"d": r"\p{Nd}", "w": r"\p{L}\p{N}_",
+            "s": r"\t-\r\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"}
+_WORD = f"[{_CLASSES['w']}]"
+_ANCHORS = {"A": r"\A", "Z": r"\z",
+            "b": f"(?:(?<={_WORD})(?!{_WORD})|(?<!{_WORD})(?={_WORD}))",
+            "B": f"(?:(?<={_WORD})(?={_WORD})|(?<!{_WORD})(?!{_WORD}))"}
+_CONTROL = {"a": 7, "b": 8, "t": 9, "n": 10, "v": 11, "f": 12, "r": 13}
+_REPEAT = re.compile(r"\{(\d*)(,?)(\d*)\}")
+_HEX_ESCAPE = re.compile(r"x([0-9a-fA-F]{2})|u([0-9a-fA-F]{4})|U([0-9a-fA-F]{8})")
+
 
 @dataclass(frozen=True)
 class RewriteRule:
@@ -46,39 +49,119 @@ class RewriteRule:
         return translate_replacement(self.replacement, re.compile(self.pattern))
 
 
+def _char(code: int) -> str:
+    return rf"\x{{{code:X}}}"
+
+
+def _escaped_char(text: str, i: int, in_class: bool) -> tuple[str, int] | None:
+    """The Java form of an escape for a single character (``i`` is after the backslash), and its end."""
+    ch = text[i]
+    if found := _HEX_ESCAPE.match(text, i):
+        return _char(int(found[found.lastindex], 16)), found.end()
+    if ch == "N":
+        end = text.index("}", i)
+        return _char(ord(unicodedata.lookup(text[i + 2:end]))), end + 1
+    octal = re.compile(r"0[0-7]{0,2}|[0-3][0-7]{2}" + ("|[0-7]{1,2}" if in_class else "")).match(text, i)
+    if octal:
+        return _char(int(octal[0], 8)), octal.end()
+    if ch in _CONTROL and (in_class or ch != "b"):
+        return _char(_CONTROL[ch]), i + 1
+    if not ch.isalnum():
+        return ("\\" + ch if ch.isascii() else ch), i + 1
+    return None
+
+
+def _character_class(pattern: str, i: int) -> tuple[str, int]:
+    """Translate the class whose ``[`` is at ``i``; returns its Java form and its end."""
+    i += 1
+    negated = pattern[i] == "^"
+    i += negated
+    members, complements, first = [], [], True
+    while first or pattern[i] != "]":
+        ch = pattern[i]
+        if ch == "\\":
+            nxt = pattern[i + 1]
+            if nxt in "dws":
+                members.append(_CLASSES[nxt])
+                i += 2
+            elif nxt in "DWS":  # as an alternative of its own: Java's nested classes differ by version
+                complements.append(f"[^{_CLASSES[nxt.lower()]}]")
+                i += 2
+            else:
+                member, i = _escaped_char(pattern, i + 1, in_class=True)
+                members.append(member)
+        else:
+            members.append("\\" + ch if ch in "[]&^" else ch)
+            i += 1
+        first = False
+    own = "".join(members)
+    if not complements:
+        return f"[{'^' * negated}{own}]", i + 1
+    either = "|".join(([f"[{own}]"] if own else []) + complements)
+    return (f"(?:(?!{either})(?s:.))" if negated else f"(?:{either})"), i + 1
+
+
 def translate_pattern(pattern: str) -> str:
-    """Python regex pattern -> equivalent Java regex pattern."""
+    """Python regex pattern -> Java regex pattern that matches the same text."""
     compiled = re.compile(pattern)  # rejects invalid Python syntax
-    if compiled.flags & re.VERBOSE:
-        raise ValueError(f"verbose patterns are not supported: {pattern!r}")
-    out = []
+    if compiled.flags & (re.VERBOSE | re.ASCII):
+        raise ValueError(f"verbose and ASCII-only patterns are not supported: {pattern!r}")
+    out = ["(?d)"]  # only a line feed ends a line
     i = 0
-    unicode_classes = False
     while i < len(pattern):
         ch = pattern[i]
-        if ch == "\\" and i + 1 < len(pattern):
+        if ch == "\\":
             nxt = pattern[i + 1]
-            if nxt == "Z":
-                out.append(r"\z")
+            if nxt in _ANCHORS:
+                out.append(_ANCHORS[nxt])
+                i += 2
+            elif nxt in "dwsDWS":
+                out.append(f"[{'^' * nxt.isupper()}{_CLASSES[nxt.lower()]}]")
+                i += 2
+            elif single := _escaped_char(pattern, i + 1, in_class=False):
+                out.append(single[0])
+                i = single[1]
             else:
-                if nxt in "dDwWsSbB":
-                    unicode_classes = True
-                out.append(pattern[i:i + 2])
-            i += 2
-            continue
-        if pattern.startswith("(?P<", i):
-            out.append("(?<")
-            i += 4
-            continue
-        if pattern.startswith("(?P=", i):
+                number = re.compile(r"\d{1,2}").match(pattern, i + 1)
+                if not number:
+                    raise ValueError(f"escape \\{nxt} is not supported: {pattern!r}")
+                out.append(rf"(?:\{number[0]})")  # a digit that follows is no part of it
+                i = number.end()
+        elif ch == "[":
+            translated, i = _character_class(pattern, i)
+            out.append(translated)
+        elif ch == "{":
+            repeat = _REPEAT.match(pattern, i)
+            if repeat and repeat[0] != "{}":
+                out.append(f"{{{repeat[1] or 0}{repeat[2]}{repeat[3]}}}")
+                i = repeat.end()
+            else:
+                out.append(r"\{")
+                i += 1
+        elif ch == "}":
+            out.append(r"\}")
+            i += 1
+        elif pattern.startswith("(?P<", i):
+            out.append("(")
+            i = pattern.index(">", i) + 1
+        elif pattern.startswith("(?P=", i):
             end = pattern.index(")", i)
-            out.append(r"\k<" + pattern[i + 4:end] + ">")
+            out.append(rf"(?:\{compiled.groupindex[pattern[i + 4:end]]})")
             i = end + 1
-            continue
-        out.append(ch)
-        i += 1
-    java = "".join(out)
-    return ("(?U)" + java) if unicode_classes else java
+        elif pattern.startswith("(?#", i):
+            i = pattern.index(")", i) + 1
+        elif pattern.startswith("(?(", i):
+            raise ValueError(f"conditional groups are not supported: {pattern!r}")
+        elif flags := re.compile(r"\(\?([a-zA-Z]*)(-[a-zA-Z]+)?(?=[:)])").match(pattern, i):
+            if set(flags[0]) & set("aLx"):
+                raise ValueError(f"flags {flags[0]}) are not supported: {pattern!r}")
+            # letters beyond ASCII have two cases as well
+            out.append(flags[0].replace("u", "").replace("i", "iu"))
+            i = flags.end()
+        else:
+            out.append(ch)
+            i += 1
+    return "".join(out)
 
 
 def translate_replacement(replacement: str, compiled: re.Pattern) -> str:
@@ -94,7 +177,7 @@ def translate_replacement(replacement: str, compiled: re.Pattern) -> str:
             return "$" + str(int(ref))
         if ref not in compiled.groupindex:
             raise ValueError(f"unknown group name {ref!r} in {replacement!r}")
-        return "${" + ref + "}"
+        return "$" + str(compiled.groupindex[ref])
 
     while i < n:
         ch = replacement[i]
@@ -147,18 +230,14 @@ def apply_rules(c, rules: list[RewriteRule]) -> Column:
 
 
 def collect_rules(rules: DataFrame, order: str = "rule_no", pattern: str = "pattern",
-                  replacement: str = "replacement", max_rules: int = MAX_RULES
-                  ) -> list[RewriteRule]:
-    """Bring a short rule table to the driver, in application order.
+                  replacement: str = "replacement") -> list[RewriteRule]:
+    """Bring a rule table to the driver, in application order.
 
-    The table is configuration, not data; it is bounded by ``max_rules`` and a
-    longer list is refused rather than silently cut.
+    The table is configuration kept by hand, so it fits the driver whatever the
+    size of the listings.
     """
     rows = (rules.where(F.col(pattern).isNotNull())
             .orderBy(F.col(order).asc_nulls_last())
             .select(pattern, replacement)
-            .limit(max_rules + 1)
             .collect())
-    if len(rows) > max_rules:
-        raise ValueError(f"rule list longer than {max_rules} rules")
     return [RewriteRule(r[0], r[1] if r[1] is not None else "") for r in rows]

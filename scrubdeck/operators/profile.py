@@ -66,9 +66,8 @@ def null_profile(df: DataFrame) -> DataFrame:
     return _rows_per_column(wide, entries)
 
 
-# Most distinct values a column may have for Spark's ``percentile`` (one counter
-# per distinct value, merged in one task); above it exact quartiles are computed
-# with distributed ranks instead.
+# Most distinct values of a column that may meet in one task; above it exact quartiles
+# are computed with distributed ranks instead.
 MAX_PERCENTILE_DISTINCT = 1_000_000
 
 
@@ -78,56 +77,39 @@ def _card(df: DataFrame, columns: list[str]) -> dict[str, int]:
     return {c: row[f"d{i}"] for i, c in enumerate(columns)}
 
 
+def _moments(df: DataFrame, columns: list[str], more) -> DataFrame:
+    """One row per column: the aggregates that ``more`` gives for it (name: Column), in one pass."""
+    found = [more(F.col(f"`{c}`").cast("double")) for c in columns]
+    wide = df.agg(*[a.alias(f"{name}{i}") for i, aggs in enumerate(found) for name, a in aggs.items()])
+    return _rows_per_column(wide, [F.struct(F.lit(c).alias("column_name"), *[F.col(f"{name}{i}").alias(name) for name in found[i]])
+                                   for i, c in enumerate(columns)])
+
+
 def _quartile_parts(df: DataFrame, columns: list[str], exact: bool, accuracy: int,
                     max_counters: int, moments: bool) -> DataFrame:
-    from .quantiles import exact_quantiles
-
-    def x(c):
-        return F.col(f"`{c}`").cast("double")
-
-    small, large = list(columns), []
-    if exact and columns:
-        card = _card(df, columns)
-        small = [c for c in columns if card[c] <= max_counters]
-        large = [c for c in columns if c not in small]
-    extra = ["mean", "std", "min", "max"] if moments else []
-    parts = []
-    if small:
-        probs = F.array(*[F.lit(p) for p in QUARTILES])
-        aggs = []
-        for i, c in enumerate(small):
-            aggs += [F.count(x(c)).alias(f"n{i}"),
-                     (F.percentile(x(c), probs) if exact else F.percentile_approx(x(c), [*QUARTILES], accuracy))
-                     .alias(f"q{i}")]
-            if moments:
-                aggs += [F.avg(x(c)).alias(f"mean{i}"), F.stddev_samp(x(c)).alias(f"std{i}"),
-                         F.min(x(c)).alias(f"min{i}"), F.max(x(c)).alias(f"max{i}")]
-        parts.append(_rows_per_column(df.agg(*aggs), [
-            F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"),
-                     F.col(f"q{i}")[0].alias("q25"), F.col(f"q{i}")[1].alias("q50"),
-                     F.col(f"q{i}")[2].alias("q75"), *[F.col(f"{e}{i}").alias(e) for e in extra])
-            for i, c in enumerate(small)]))
-    if large:
-        long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), x(c).alias("value"))
-                                            for c in large])))
-        found = exact_quantiles(long, "column_name", "value", QUARTILES)
-        names = df.sparkSession.createDataFrame([(c,) for c in large], "column_name string")
-        part = names.join(found, "column_name", "left").select(
-            "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-            F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"))
-        if moments:
-            aggs = [a for i, c in enumerate(large) for a in (
-                F.avg(x(c)).alias(f"mean{i}"), F.stddev_samp(x(c)).alias(f"std{i}"),
-                F.min(x(c)).alias(f"min{i}"), F.max(x(c)).alias(f"max{i}"))]
-            stats = _rows_per_column(df.agg(*aggs), [
-                F.struct(F.lit(c).alias("column_name"), *[F.col(f"{e}{i}").alias(e) for e in extra])
-                for i, c in enumerate(large)])
-            part = part.join(stats, "column_name")
-        parts.append(part)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    from .quantiles import counted_quantiles, exact_quantiles
+
+    def others(x):
+        return {"mean": F.avg(x), "std": F.stddev_samp(x), "min": F.min(x), "max": F.max(x)} if moments else {}
+
+    if not exact:
+        found = _moments(df, columns, lambda x: {
+            "n": F.count(x), "q": F.percentile_approx(x, [*QUARTILES], accuracy), **others(x)})
+        return found.select("column_name", "n", *[F.col("q")[i].alias(q) for i, q in enumerate(("q25", "q50", "q75"))],
+                            *others(F.lit(0)))
+    card = _card(df, columns) if columns else {}
+    found = df.sparkSession.createDataFrame([], "column_name string, n bigint, q0 double, q1 double, q2 double")
+    for quantiles, chosen in ((counted_quantiles, [c for c in columns if card[c] <= max_counters]),
+                              (exact_quantiles, [c for c in columns if card[c] > max_counters])):
+        if chosen:
+            long = df.select(F.inline(F.array(*[
+                F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("value")) for c in chosen])))
+            found = found.union(quantiles(long, "column_name", "value", QUARTILES))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    out = names.join(found, "column_name", "left").select(
+        "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"))
+    return out.join(_moments(df, columns, others), "column_name") if moments else out
 
 
 def column_quartiles(df: DataFrame, columns: list[str], exact: bool = True, accuracy: int = 10000,
@@ -136,7 +118,7 @@ def column_quartiles(df: DataFrame, columns: list[str], exact: bool = True, accu
 
     Exact quartiles interpolate linearly at position ``p*(n-1)``.  A first
     HyperLogLog pass sizes each column: up to ``max_counters`` distinct values
-    it uses ``percentile``; an id-like column takes
+    its value counts meet in one task; an id-like column takes
     :func:`scrubdeck.operators.quantiles.exact_quantiles`, which never holds a
     column's distinct values in one task.  ``exact=False`` uses
     ``percentile_approx`` (rank error at most n / ``accuracy``).
@@ -148,8 +130,7 @@ def describe(df: DataFrame, columns: list[str] | None = None, exact: bool = True
              accuracy: int = 10000, max_counters: int = MAX_PERCENTILE_DISTINCT) -> DataFrame:
     """n, mean, sample std, min, quartiles and max per numeric column.
 
-    Quartiles as in :func:`column_quartiles`; columns on the ``percentile``
-    path get their moments and extremes from the same single aggregate.
+    Quartiles as in :func:`column_quartiles`.
     """
     columns = columns or numeric_columns(df)
     out = _quartile_parts(df, columns, exact, accuracy, max_counters, moments=True)

@@ -1,8 +1,7 @@
 """Repairs of numeric columns: range checks and group-median fills.
 
-A group median is a grouped aggregate (``median``: partial aggregation keeps
-one counter per distinct value and group) joined back to the rows on the
-group keys.  The join, not a window, is used on purpose: a window over
+A group median is a grouped aggregate over value counts, joined back to the rows on
+the group keys.  The join, not a window, is used on purpose: a window over
 (brand, model) would sort every row of a hot group in one task and would
 treat null keys as a group; the aggregate collapses each task's rows first, and
 rows with a null key simply find no median.
@@ -14,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .lookup import MAX_BROADCAST_ROWS, sized_broadcast
+from .quantiles import value_counts
 
 
 def valid_range(c: Column, lo: float | None = None, hi: float | None = None) -> Column:
@@ -66,6 +66,22 @@ def fill_with_group_median(df: DataFrame, column: str, keys: list[str],
     return out.select(*df.columns)
 
 
+def fill_with_medians(df: DataFrame, columns: list[str], keys: list[str], max_groups: int) -> DataFrame:
+    """Fill the nulls of several numeric ``columns`` with the median of the row's group.
+
+    Rows with a null key, or in a group without values, stay null.  ``max_groups`` is as
+    in :func:`fill_with_group_median`.
+    """
+    keyed = df.where(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
+    long = keyed.select(*keys, F.inline(F.array(*[F.struct(F.lit(c).alias("__column"), F.col(c).alias("__v"))
+                                                  for c in columns])))
+    medians = value_counts(long.where("__v IS NOT NULL"), [*keys, "__column"], "__v").groupBy(*keys).agg(*[
+        F.percentile(F.when(F.col("__column") == c, F.col("__v")), F.lit(0.5), F.col("__c")).alias(f"__median_{c}")
+        for c in columns])
+    joined = df.join(F.broadcast(medians) if max_groups <= MAX_BROADCAST_ROWS else medians, keys, "left")
+    return joined.select(*[F.coalesce(c, f"__median_{c}").alias(c) if c in columns else c for c in df.columns])
+
+
 def above(c: Column, bound: float) -> Column:
     """True where ``c`` is a number above ``bound``; null and NaN never qualify.
 

@@ -10,10 +10,9 @@ The cleaning chain, for every listing row:
 3. fill: where the cleaned brand is null, take the brand the model-to-brand
    dictionary gives for the cleaned model; a present brand is never replaced.
 
-Row-level output runs the chain once per distinct raw spelling and joins the
-small result back by raw value (one scan, two broadcast hash joins); reports
-that only count run it on distinct (brand, model) pairs.  Neither shuffles the
-listings.
+Row-level output runs the chain on every row, as native expressions and broadcast
+joins in one scan; reports that only count run it on distinct (brand, model)
+pairs.  Neither shuffles the listings.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ from ..operators.lookup import MAX_BROADCAST_ROWS, lookup
 from ..sources.dictionaries import (brand_dictionary, fill_dictionary,
                                     model_alias_dictionary)
 from ..sources.tables import read_table
-from ..workspace import fresh_folder, shared_root
+from ..workspace import fresh_folder
 
 
 @dataclass
@@ -127,59 +126,14 @@ def clean_trace(listings: DataFrame, dicts: CleaningDictionaries) -> DataFrame:
     return with_brand_fill(df, dicts)
 
 
-def spelling_maps(spellings: DataFrame, dicts: CleaningDictionaries
-                  ) -> tuple[DataFrame, DataFrame]:
-    """The cleaning chain applied once per distinct raw spelling.
-
-    ``spellings`` holds (kind, value) rows, kind 'brand' or 'model', one per
-    distinct non-null raw value.  Returns (brand map: brand -> brand_cleaned,
-    model map: model -> model_cleaned, brand_from_model), keyed by the exact
-    raw value.
-    """
-    brands = spellings.where(F.col("kind") == "brand").select(F.col("value").alias("brand"))
-    brand_map = with_canonical_brand(brands, dicts).select("brand", "brand_cleaned")
-    models = spellings.where(F.col("kind") == "model").select(F.col("value").alias("model"))
-    traced = with_canonical_model(models, dicts)
-    model_map = lookup(traced, "model_cleaned", dicts.fill, "model", "brand", "brand_from_model",
-                       broadcast=dicts.broadcast("fill")).select("model", "model_cleaned", "brand_from_model")
-    return brand_map, model_map
-
-
-def distinct_spellings(listings: DataFrame) -> DataFrame:
-    """(kind, value): the distinct non-null raw brands and models, in one pass."""
-    both = listings.select(F.inline(F.array(
-        F.struct(F.lit("brand").alias("kind"), F.col("brand").alias("value")),
-        F.struct(F.lit("model").alias("kind"), F.col("model").alias("value")))))
-    return both.where(F.col("value").isNotNull()).distinct()
-
-
-def clean_frame(listings: DataFrame, dicts: CleaningDictionaries,
-                drop_target: bool = True, by_spelling: bool = True) -> DataFrame:
+def clean_frame(listings: DataFrame, dicts: CleaningDictionaries, drop_target: bool = True) -> DataFrame:
     """The cleaned feature table: listing columns, brand and model replaced.
 
     The price target is dropped unless ``drop_target`` is false (for fitting
-    models, where the label must stay on its row).
-
-    Spellings repeat heavily, so by default the regexes and lookups run once
-    per distinct raw brand and model (:func:`spelling_maps`): one pass collects
-    the distinct spellings into the shared checkpoint folder, and when there
-    are few enough to broadcast, the two maps built from them are joined back
-    to the rows by raw value - two broadcast joins, no shuffle of the listings.
-    Streams, or spellings too many to broadcast, evaluate the chain on every
-    row instead.
+    models, where the label must stay on its row).  One scan with three broadcast
+    joins; nothing runs before the result is asked for.
     """
     cols = [c for c in listings.columns if c != "price" or not drop_target]
-    if by_spelling and not listings.isStreaming:
-        shared_root(listings.sparkSession)
-        spellings = distinct_spellings(listings).checkpoint(eager=True)
-        sizes = {r["kind"]: r["count"] for r in spellings.groupBy("kind").count().collect()}
-        if max(sizes.values(), default=0) <= MAX_BROADCAST_ROWS:
-            brand_map, model_map = spelling_maps(spellings, dicts)
-            joined = (listings.join(F.broadcast(brand_map), "brand", "left")
-                      .join(F.broadcast(model_map), "model", "left"))
-            renamed = {"brand": F.coalesce(F.col("brand_cleaned"), F.col("brand_from_model")).alias("brand"),
-                       "model": F.col("model_cleaned").alias("model")}
-            return joined.select(*[renamed.get(c, F.col(c)) for c in cols])
     trace = clean_trace(listings, dicts)
     renamed = {"brand": F.col("brand_final").alias("brand"),
                "model": F.col("model_cleaned").alias("model")}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import models, screening
 from ..sources.tables import read_table
 from ..operators.distribution import with_row
+from ..operators.quantiles import median_row
 from .cleaning import clean_frame, cleaned_listings, load_dictionaries, write_table
 
 VALIDATION_FRACTION = 0.25
@@ -16,6 +17,7 @@ SPLIT_SEED = 42
 SCREEN_FEATURES = ["year", "mileage", "tax", "mpg", "engine_size", "paint_quality",
                    "previous_owners", "has_damage"]
 CATEGORICAL = ["brand", "model", "transmission", "fuel_type"]
+FEATURES = SCREEN_FEATURES + CATEGORICAL
 
 
 def with_split(df: DataFrame) -> DataFrame:
@@ -46,15 +48,14 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 def eliminate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature ranking by recursive elimination, classifying prices above the median."""
     data = _labelled(spark, data_dir)
-    median = data.agg(F.median("price").alias("m"))
-    labelled = (with_row(data, median)
+    labelled = (with_row(data, median_row(data, "price"))
                 .withColumn("expensive", (F.col("price") > F.col("m")).cast("double")))
-    return models.eliminate_features(labelled, SCREEN_FEATURES, "expensive", spark)
+    return models.eliminate_features(labelled, FEATURES, "expensive", spark)
 
 
 def lasso_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validated L1 regression of price on the numeric features."""
-    return models.lasso_select(_labelled(spark, data_dir), SCREEN_FEATURES, "price", spark)
+    """Cross-validated L1 regression of price on the listing features."""
+    return models.lasso_select(_labelled(spark, data_dir), FEATURES, "price", spark)
 
 
 def validate_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +65,7 @@ def validate_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = data.where(F.col("part") == "validation")
     model = models.fit_price_model(train)
     scored = models.regression_errors(model.transform(valid))
-    median = train.agg(F.median("price").alias("m"))
-    baseline = (with_row(valid, median)
+    baseline = (with_row(valid, median_row(train, "price"))
                 .agg(F.avg(F.abs(F.col("price") - F.col("m"))).alias("baseline_mae")))
     sizes = data.agg(F.count_if(F.col("part") == "train").alias("n_train"),
                      F.count_if(F.col("part") == "validation").alias("n_validation"))

@@ -67,20 +67,18 @@ def table_path(data_dir: str, name: str) -> str:
 # Tables whose rows carry the per-row work (regexes, parsing, model fitting).
 ROW_TABLES = {"car_train", "car_test", "listing_csv_lines"}
 
-# Most tasks a coarse scan is spread over.
-MAX_SPREAD = 64
+# A scan with at most so many splits is small enough to be dealt out anew.
+FEW_SPLITS = 2
 
 
-def spread_partitions(df: DataFrame, max_spread: int = MAX_SPREAD) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Deal the rows of a scan with one or two splits over all cores.
 
-    A large table is read in many more splits than there are cores, and is
-    returned unchanged.  A small one - a single Parquet row group, say - would
-    leave all per-row work to one task; it is dealt round-robin over one task
-    per core, at most ``max_spread``.
+    Such a table is small, yet one task would do all the work on its rows.  Any
+    larger one is returned as it is.
     """
-    target = min(df.sparkSession.sparkContext.defaultParallelism, max_spread)
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() <= min(FEW_SPLITS, cores - 1) else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
