@@ -82,9 +82,13 @@ def base_spans(text: str) -> list[Span]:
 
 _AT = r"(?:@|[\[({]\s?at\s?[\])}]|\s@\s|\sat\s)"
 _DOT = r"(?:\.|\s?[\[({]\s?dot\s?[\])}]\s?|\sdot\s)"
+#: Every sign that ``_AT`` accepts holds one of these; what may stand between it and the name.
+_AT_SIGN = re.compile(r"[@aA](?:(?<=@)|[tT](?<=[\s\[({]..)(?=[\s\])}]))")
+_GAP = re.compile(r"[\s\[({]")
+_NAME = re.compile(r"[\w.%+-]")
+_ADDRESS = re.compile(rf"(?<![\w.%+-])[\w.%+-]{{1,64}}\s?{_AT}\s?[\w-]{{1,64}}(?:{_DOT}[\w-]{{1,64}}){{1,4}}", re.I)
 _NUMBER = re.compile(r"\(?\+?(?<![0-9A-Za-z])[0-9](?:[\x20()./\xa0-]{0,2}[0-9]){6,30}(?![0-9A-Za-z])")
 GENERATORS = {
-    "email": [re.compile(rf"(?<![\w.%+-])[\w.%+-]{{1,64}}\s?{_AT}\s?[\w-]{{1,64}}(?:{_DOT}[\w-]{{1,64}}){{1,4}}", re.I)],
     "ip": [re.compile(r"(?<![0-9A-Za-z.])[0-9]{1,3}(?:\s?[.,]\s?|\s?\[\.\]\s?)[0-9]{1,3}(?:(?:\s?[.,]\s?|\s?\[\.\]\s?)[0-9]{1,3}){2}(?![0-9A-Za-z])")],
     "card": [_NUMBER],
     "phone": [_NUMBER, re.compile(r"(?<![0-9A-Za-z])\(?[0-9]{2,4}\)?[\x20./-][0-9]{3,4}[\x20./-]?[0-9]{3,4}(?![0-9A-Za-z])")],
@@ -99,12 +103,26 @@ CUES = {
 _AGAINST = re.compile(r"version|licen|token|key|order|isbn|id\b|no\.|nr|number|total|date|page|\$|€|£|#", re.I)
 
 
+def _addresses(text: str) -> list[Span]:
+    """All matches of ``_ADDRESS``, which is tried only where an at sign in any form follows a name."""
+    found, done = [], 0
+    for sign in _AT_SIGN.finditer(text):
+        start = sign.start()
+        for part, longest in ((_GAP, 3), (_NAME, 64)):
+            least = max(done, start - longest)
+            while start > least and part.match(text, start - 1):
+                start -= 1
+        if m := _ADDRESS.match(text, start):
+            done = m.end()
+            found.append(("email", start, done))
+    return found
+
+
 def candidates(text: str) -> list[Span]:
     """Every stretch that might be personal data; stretches may overlap."""
-    digit = _DIGIT.search(text)
-    found = set()
-    for kind, patterns in GENERATORS.items():
-        if digit if kind != "email" else "@" in text or re.search(r"\bdot\b", text, re.I):
+    found = set(_addresses(text))
+    if _DIGIT.search(text):
+        for kind, patterns in GENERATORS.items():
             for pattern in patterns:
                 found.update((kind, *m.span()) for m in pattern.finditer(text))
     return sorted(found)

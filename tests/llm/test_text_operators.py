@@ -107,6 +107,16 @@ def test_trees_find_other_spellings_and_leave_dates():
     assert not base and added == [("phone", 12, 26)] and not none
 
 
+def test_addresses_are_proposed_wherever_the_pattern_matches():
+    for address in ("jane(at)example.com", "jane [at] example.com", "jo at site.org"):  # made up
+        assert ("email", 6, 6 + len(address)) in personal_data.candidates(f"write {address} today")
+    rng = random.Random(14)
+    parts = ["a", "b.", "%", "@", " ", "(", "]", " at ", "(At)", "[ at ]", " dot ", "(dot)", ".", "x" * 40, "\n", "é-"]
+    for _ in range(5000):
+        text = "".join(rng.choices(parts, k=14))
+        assert [s[1:] for s in personal_data.candidates(text)] == [m.span() for m in personal_data._ADDRESS.finditer(text)]
+
+
 @pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="needs the folder of tokenizer files")
 def test_encoding_equals_the_library():
     from tokenizers import Tokenizer
