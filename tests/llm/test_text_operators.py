@@ -196,6 +196,12 @@ def test_near_fingerprints_equal_brute_force(spark):
     assert {(r.a, r.b) for r in spot_signatures.near_pairs(docs).collect()} == want
 
 
+def test_icons_hide_no_text_behind_them():
+    page = ("<p>a</p><svg class='i' viewBox=\"0 > 1\"/><p>b</p><svg-icon name=x></svg-icon><p>c</p><object-list></object-list>"
+            "<p>d</p><svg><path d=''/>hidden</svg><p>e</p><svg />f<script src=x/>hidden</script><style>hidden</style >g")
+    assert "".join(b.text for b in html_blocks.blocks(page)) == "abcdefg"
+
+
 def test_article_text_of_unseen_layouts(spark):
     rng = random.Random(11)
     passages = [sentence(rng, ENGLISH + GERMAN, 60) for _ in range(60)]
