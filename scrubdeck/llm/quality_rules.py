@@ -4,8 +4,10 @@ A fixed cutoff ("at most a tenth of symbols") suits one source and ruins
 another.  Here every (language, source) pair keeps one mergeable quantile
 sketch per measure.  A document is unusual if a measure lies far beyond the
 middle of its own pair.  Pairs with few documents take the merged sketch of
-their language.  The thresholds are joined back to the measures, and a
-document stays if it breaks no base rule and no threshold.
+their language.  Where most of a source is junk, its own middle is junk too, so no
+threshold may lie far above those of the language's other sources.  The thresholds
+are joined back to the measures, and a document stays if it breaks no base rule and
+no threshold.
 
 Base rules: fewer than 20 words, or over 30% of the words inside 8-word passages
 that the text repeats.
@@ -28,6 +30,8 @@ MIN_WORDS = 20
 OWN_SKETCH = 200
 #: A threshold lies this many interquartile ranges above the upper quartile.
 REACH = 3.0
+#: A threshold is at most this multiple of the middle one among the language's other sources.
+BEYOND_OTHERS = 2.0
 #: Measures (share of words or letters; more is worse) and the least interquartile range to
 #: assume: a measure that is 0 in most texts has none, yet one odd sign is no fault.
 MEASURES = {"symbol_share": 0.05, "upper_share": 0.1, "repeat_share": 0.1, "dup_line_share": 0.15,
@@ -110,7 +114,23 @@ def thresholds(measured: DataFrame) -> DataFrame:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         return (high + REACH * F.greatest(high - low, F.lit(least))).alias(f"max_{name}")
 
-    return joined.select("p.lang", "p.source", *(limit(m, least) for m, least in MEASURES.items()))
+    own = joined.select("p.lang", "p.source", *(limit(m, least) for m, least in MEASURES.items())).checkpoint()
+
+    def all_sorted(prefix: str) -> list[Column]:
+        return [F.sort_array(F.collect_list(f"max_{m}")).alias(f"{prefix}_{m}") for m in MEASURES]
+
+    def bounded(name: str) -> Column:
+        """The own threshold, bounded by the other sources' or, if there are none, by all languages'."""
+        value = F.col(f"max_{name}")
+        among = F.when(F.size(f"near_{name}") > 1, F.col(f"near_{name}")).otherwise(F.col(f"any_{name}"))
+        middle = F.floor(F.size(among) / 2 - 1).cast("int")  # of the others; one further if the own value lies before it
+        others = F.get(among, F.when(value <= F.get(among, middle), middle + 1).otherwise(middle))
+        return F.least(value, BEYOND_OTHERS * others).alias(f"max_{name}")
+
+    near = own.groupBy("lang").agg(*all_sorted("near"))
+    return (own.alias("o").join(near.alias("n"), F.col("o.lang").eqNullSafe(F.col("n.lang")))
+            .crossJoin(F.broadcast(own.agg(*all_sorted("any"))))
+            .select("o.lang", "o.source", *(bounded(m) for m in MEASURES)))
 
 
 def apply_rules(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -87,6 +87,16 @@ def test_repeated_words_equal_a_plain_count():
         assert quality_rules.measure(text)[2:4] == (6, 1)
 
 
+def test_a_source_full_of_junk_sets_no_threshold(spark):
+    rng, rows = random.Random(16), []
+    for i in range(900):  # the junk is made up: most documents of source "c" are stuffed with signs
+        junk = i % 3 == 2 and i % 10 < 6
+        rows.append((i, " ".join(w + "#$%" * junk for w in sentence(rng, ENGLISH, 60).split()), "en", "abc"[i % 3], junk))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, junk boolean")
+    kept = {r.doc_id for r in quality_rules.apply_rules(docs).where("kept").collect()}
+    assert kept == {r[0] for r in rows if not r[4]}
+
+
 def test_base_patterns_equal_plain_searches():
     email, ip = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", r"[0-9]+(?:\.[0-9]+){3}"
     rng = random.Random(4)
