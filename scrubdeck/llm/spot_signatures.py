@@ -4,7 +4,8 @@ Articles, prepositions and the like are spread evenly over running text and rare
 menus and lists.  Each such anchor, with the next content words, is a spot; the set of a
 text's spots is its fingerprint.  Edits change the spots next to them and no others, so
 the Jaccard likeness of two sets tells how much text is shared.  The first words of a text
-are anchors too, which gives short texts enough spots.
+are anchors too, which gives short texts enough spots.  Where no common word is near, as in
+lists and in other languages, words chosen by hash are anchors, so that spots cover every text.
 
 Near pairs are found among sets of like length only: the sizes of two sets bound their
 likeness.  All of it is made of DataFrame operations.
@@ -29,6 +30,8 @@ al con como del el ella los las lo más no para por se su sus una y
 #: Content words in a spot, and how many words ahead they are looked for.
 CHAIN, AHEAD = 2, 7
 FIRST_WORDS = 8
+#: Far from common words, one word in so many is an anchor.
+CHOSEN = 4
 
 
 def spots(text: Column) -> Column:
@@ -36,7 +39,11 @@ def spots(text: Column) -> Column:
     anchor = lambda word: word.isin(*ANCHORS)
 
     def all_spots(words: Column) -> Column:
-        starts = F.filter(F.sequence(F.lit(1), F.size(words)), lambda i: (i <= FIRST_WORDS) | anchor(F.get(words, i - 1)))
+        # the choice looks at the next word too, so that few different words still give some anchors
+        chosen = lambda i: (F.pmod(F.hash(F.get(words, i - 1), F.get(words, i)), F.lit(CHOSEN)) == 0) & ~F.exists(
+            F.slice(words, F.greatest(i - AHEAD, F.lit(1)), F.lit(2 * AHEAD + 1)), anchor)
+        starts = F.filter(F.sequence(F.lit(1), F.size(words)),
+                          lambda i: (i <= FIRST_WORDS) | anchor(F.get(words, i - 1)) | chosen(i))
         return F.transform(starts, lambda i: F.hash(F.get(words, i - 1), F.slice(
             F.filter(F.slice(words, i + 1, AHEAD), lambda w: ~anchor(w)), 1, CHAIN)))
 

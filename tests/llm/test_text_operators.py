@@ -212,6 +212,14 @@ def test_icons_hide_no_text_behind_them():
     assert "".join(b.text for b in html_blocks.blocks(page)) == "abcdefg"
 
 
+def test_fingerprints_cover_texts_without_common_words(spark):
+    opening = " ".join(f"w{i}" for i in range(20))
+    rows = [(k, opening + "".join(f" {k}x{i}" for i in range(60))) for k in "ab"]
+    docs = spark.createDataFrame(rows, "doc_id string, text string").select(spot_signatures.spots(F.col("text")).alias("s"))
+    a, b = (set(r.s) for r in docs.collect())
+    assert len(a & b) < 0.6 * len(a | b)
+
+
 def test_article_text_of_unseen_layouts(spark):
     rng = random.Random(11)
     passages = [sentence(rng, ENGLISH + GERMAN, 60) for _ in range(60)]
