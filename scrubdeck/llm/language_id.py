@@ -4,9 +4,9 @@ Each language has an interpolated Kneser-Ney model over runs of four characters.
 A text goes to the language with the lowest cross-entropy per character; if even
 that is above what known texts of the language show, it is marked as rejected.
 
-Four characters of 16 bits fill one integer, so the models are sorted integer
-arrays with a row of log-probabilities, one column per language: one binary search
-serves all languages.  Runs that no language has seen back off to shorter ones.
+Four characters of 16 bits fill one integer, so a language's model is a few sorted integer
+arrays with log-probabilities.  They hold every run that the language has shown; runs that it
+has not back off to shorter ones.  A batch of texts looks each of its different runs up once.
 """
 
 from __future__ import annotations
@@ -16,14 +16,11 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from .texts import fold, map_batches, table
 
 ORDER = 4
 DISCOUNT = 0.75
-#: Bound on the size of all models together: the most frequent runs of each language stay.
-MODEL_RUNS = 1_200_000
 #: Texts per fit that set the rejection limits, and the share of them that may be rejected.
 CALIBRATION_TEXTS = 4000
 REJECTED = 0.002
@@ -57,37 +54,57 @@ def _runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return packed[own], np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
 
 
+@dataclass
+class Level:
+    """Runs of one length in one language: sorted, with log-probabilities; and contexts with back-off weights."""
+
+    runs: np.ndarray
+    logs: np.ndarray
+    contexts: np.ndarray
+    backoff: np.ndarray
+
+
 @dataclass
 class LanguageModels:
-    """For each order the sorted runs with log-probabilities, and contexts with back-off weights."""
+    """For each language its levels, for runs of one character to ORDER."""
 
     languages: list[str]
-    runs: list[np.ndarray]
-    logs: list[np.ndarray]
-    contexts: list[np.ndarray]
-    backoff: list[np.ndarray]
+    levels: list[list[Level]]
+    #: Log-probability of any character where nothing else is known.
+    uniform: float = 0.0
     limits: np.ndarray | None = None
 
-    def _log(self, order: int, runs: np.ndarray) -> np.ndarray:
-        """Log-probability of the last character of each run in each language."""
+    def _log_in(self, language: int, order: int, runs: np.ndarray) -> np.ndarray:
+        """Log-probability of the last character of each run in one language."""
         if order == 0:
-            return np.full((len(runs), len(self.languages)), self.logs[0][0, 0], np.float32)
-        keys = self.runs[order]
-        at = np.minimum(np.searchsorted(keys, runs), len(keys) - 1)
-        out = self.logs[order][at]
-        missed = np.flatnonzero(keys[at] != runs)
+            return np.full(len(runs), self.uniform, np.float32)
+        level = self.levels[language][order - 1]
+        at = np.minimum(np.searchsorted(level.runs, runs), len(level.runs) - 1)
+        out = level.logs[at]
+        missed = np.flatnonzero(level.runs[at] != runs)
         if len(missed):
             left = runs[missed]
-            seen = np.minimum(np.searchsorted(self.contexts[order], left >> np.uint64(16)), len(self.contexts[order]) - 1)
-            weight = np.where((self.contexts[order][seen] == left >> np.uint64(16))[:, None], self.backoff[order][seen], 0)
-            out[missed] = weight + self._log(order - 1, left & np.uint64((1 << 16 * (order - 1)) - 1))
+            context = left >> np.uint64(16)
+            seen = np.minimum(np.searchsorted(level.contexts, context), len(level.contexts) - 1)
+            weight = np.where(level.contexts[seen] == context, level.backoff[seen], 0)
+            out[missed] = weight + self._log_in(language, order - 1, left & np.uint64((1 << 16 * (order - 1)) - 1))
         return out
 
-    def entropies(self, texts: list[str]) -> np.ndarray:
-        """Cross-entropy per character (in nats) of each text in each language."""
-        runs, starts = _runs(texts)
-        sums = np.add.reduceat(self._log(ORDER, runs), starts, axis=0, dtype=np.float64) if texts else np.zeros((0, len(self.languages)))
-        return -sums / np.diff([*starts, len(runs)])[:, None]
+    def _log(self, order: int, runs: np.ndarray) -> np.ndarray:
+        """Log-probability of the last character of each run in each language."""
+        return np.stack([self._log_in(k, order, runs) for k in range(len(self.languages))], axis=1)
+
+    def entropies(self, texts: list[str], among: list[int] | None = None) -> np.ndarray:
+        """Cross-entropy per character (in nats) of each text in each language, or in those at ``among``."""
+        among = list(range(len(self.languages))) if among is None else among
+        out = np.zeros((len(texts), len(among)))
+        if texts:
+            runs, starts = _runs(texts)
+            different, at = np.unique(runs, return_inverse=True)
+            for column, k in enumerate(among):
+                out[:, column] = np.add.reduceat(self._log_in(k, ORDER, different)[at], starts, dtype=np.float64)
+            out /= -np.diff([*starts, len(runs)])[:, None]
+        return out
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float, bool]]:
         """Language, confidence (0 to 1) and whether the text is unlike all languages."""
@@ -105,38 +122,29 @@ class LanguageModels:
         return out
 
 
-
 def build(languages: list[str], of: np.ndarray, runs: np.ndarray, counts: np.ndarray) -> LanguageModels:
     """Models from the counts of four-character runs; ``of`` gives each row's language.
 
     The longest runs use their counts; shorter ones the number of different
     characters seen before them, which is what Kneser and Ney interpolate with.
     """
-    size = len(languages)
     alphabet = len(np.unique(runs & np.uint64(0xFFFF))) + 1
-    models = LanguageModels(languages, [np.zeros(1, np.uint64)], [np.full((1, 1), -np.log(alphabet), np.float32)],
-                            [np.zeros(1, np.uint64)], [np.zeros((1, size), np.float32)])
-    levels = {ORDER: (of, runs, counts.astype(float))}
-    for order in range(ORDER - 1, 0, -1):
-        lang, longer, _ = levels[order + 1]
-        pair = np.stack([lang.astype(np.uint64), longer & np.uint64((1 << 16 * order) - 1)])
-        (lang, own), n = (lambda u: (u[0], u[1]))(np.unique(pair, axis=1, return_counts=True))
-        levels[order] = (lang.astype(np.int64), own, n.astype(float))
-    for order in range(1, ORDER + 1):
-        lang, own, n = levels[order]
-        keys, at = np.unique(own, return_inverse=True)
-        contexts, above = np.unique(own >> np.uint64(16), return_inverse=True)
-        total, kinds = np.zeros((len(contexts), size)), np.zeros((len(contexts), size))
-        np.add.at(total, (above, lang), n)
-        np.add.at(kinds, (above, lang), 1)
-        weight = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-        lower = np.exp(models._log(order - 1, keys & np.uint64((1 << 16 * (order - 1)) - 1)))
-        p = weight[np.searchsorted(contexts, keys >> np.uint64(16))] * lower
-        np.add.at(p, (at, lang), np.maximum(n - DISCOUNT, 0) / total[above, lang])
-        models.runs.append(keys)
-        models.logs.append(np.log(p).astype(np.float32))
-        models.contexts.append(contexts)
-        models.backoff.append(np.log(weight).astype(np.float32))
+    models = LanguageModels(languages, [[] for _ in languages], -float(np.log(alphabet)))
+    order_of = np.lexsort((runs, of))
+    ends = np.searchsorted(of[order_of], np.arange(len(languages) + 1))
+    for k in range(len(languages)):
+        own = order_of[ends[k]:ends[k + 1]]
+        seen = [(runs[own], counts[own].astype(float))]
+        for order in range(ORDER - 1, 0, -1):
+            shorter, n = np.unique(seen[0][0] & np.uint64((1 << 16 * order) - 1), return_counts=True)
+            seen.insert(0, (shorter, n.astype(float)))
+        for order, (keys, n) in enumerate(seen, 1):
+            contexts, above = np.unique(keys >> np.uint64(16), return_inverse=True)
+            total, kinds = np.bincount(above, n), np.bincount(above)
+            weight = DISCOUNT * kinds / total
+            lower = np.exp(models._log_in(k, order - 1, keys & np.uint64((1 << 16 * (order - 1)) - 1)))
+            p = weight[above] * lower + np.maximum(n - DISCOUNT, 0) / total[above]
+            models.levels[k].append(Level(keys, np.log(p).astype(np.float32), contexts, np.log(weight).astype(np.float32)))
     return models
 
 
@@ -156,22 +164,19 @@ def count_runs(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataF
             .groupBy("lang", "run").agg(F.sum("n").alias("n")))
 
 
-def fit(docs: DataFrame, text: str = "text", lang: str = "lang", model_runs: int = MODEL_RUNS) -> LanguageModels:
+def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModels:
     """Count all rows with a text and a language; build the models and their rejection limits.
 
-    ``model_runs`` bounds what reaches the driver and the tasks, however large ``docs`` is.
+    The driver and the tasks hold each language's different runs of four characters, about 20 bytes each.
     """
     known = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     languages = sorted(r[0] for r in known.select(lang).distinct().collect())
     if not languages:
-        return LanguageModels([], [], [], [], [])
-    first = Window.partitionBy("lang").orderBy(F.desc("n"), "run")
-    kept = (count_runs(known, text, lang).withColumn("place", F.row_number().over(first))
-            .where(F.col("place") <= model_runs // len(languages)).select("lang", "run", "n"))
-    data = kept.toArrow()
+        return LanguageModels([], [])
+    data = count_runs(known, text, lang).withColumn(
+        "lang", F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) - 1).toArrow()
+    models = build(languages, data["lang"].to_numpy(), data["run"].to_numpy().view(np.uint64), data["n"].to_numpy())
     place = {name: i for i, name in enumerate(languages)}
-    of = np.array([place[x] for x in data["lang"].to_pylist()], np.int64)
-    models = build(languages, of, data["run"].to_numpy().view(np.uint64), data["n"].to_numpy())
     sample = (known.select(F.substring(text, 1, 2000).alias("text"), F.col(lang).alias("lang"))
               .orderBy(F.xxhash64("text"), "text").limit(CALIBRATION_TEXTS).collect())
     sample = [r for r in sample if any(map(str.isalpha, r.text))]

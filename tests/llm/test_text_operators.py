@@ -169,6 +169,13 @@ def test_languages_on_held_out_texts(spark):
     assert np.exp(models._log(4, ends + np.uint64(start))).sum(0)[models.languages.index("en")] == pytest.approx(1, abs=0.02)
 
 
+def test_every_run_of_a_language_counts(spark):
+    drawn = np.random.default_rng(15).integers(0x4E00, 0x9FA5, 1_300_000).astype("<u2").tobytes().decode("utf-16-le")
+    texts = [drawn[i:i + 10_000] for i in range(0, len(drawn), 10_000)]
+    models = language_id.fit(spark.createDataFrame([(t, "zh") for t in texts], "text string, lang string"))
+    assert models.entropies(texts).max() < 1.5
+
+
 def test_quality_from_positives_and_unlabelled():
     rng = random.Random(9)
     good = [sentence(rng, ENGLISH, 80) for _ in range(500)]
