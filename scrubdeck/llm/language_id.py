@@ -21,9 +21,10 @@ from .texts import fold, map_batches, table
 
 ORDER = 4
 DISCOUNT = 0.75
-#: Texts per fit that set the rejection limits, and the share of them that may be rejected.
-CALIBRATION_TEXTS = 4000
+#: Share of a language's known texts that may be rejected.
 REJECTED = 0.002
+#: Texts that a language needs for a limit.
+OWN_LIMIT = 100
 UNDETERMINED = "und"
 
 _SPACE = 32
@@ -164,6 +165,32 @@ def count_runs(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataF
             .groupBy("lang", "run").agg(F.sum("n").alias("n")))
 
 
+def rejection_limits(known: DataFrame, models: LanguageModels, text: str = "text", lang: str = "lang") -> np.ndarray:
+    """For each language the entropy beyond which a text is unlike it, from all its texts.
+
+    A model fits its own few texts too well to tell what others will show, so a language with
+    fewer than OWN_LIMIT has no limit and rejects nothing.
+    """
+    place = {name: i for i, name in enumerate(models.languages)}
+
+    def run(columns: dict[str, list]) -> dict[str, list]:
+        out: dict[str, list] = {"lang": [], "h": []}
+        for name in sorted(set(columns["lang"])):
+            texts = [t for t, k in zip(columns["text"], columns["lang"]) if k == name and any(map(str.isalpha, t))]
+            out["lang"] += [place[name]] * len(texts)
+            out["h"] += models.entropies(texts, [place[name]])[:, 0].tolist()
+        return out
+
+    found = (map_batches(known.select(F.col(text).alias("text"), F.col(lang).alias("lang")), run, "lang int, h double")
+             .groupBy("lang").agg(F.count("*").alias("n"), (F.percentile_approx("h", 1 - REJECTED, 10_000) + F.stddev_pop("h")).alias("most"))
+             .collect())
+    limits = np.full(len(models.languages), np.inf)
+    for r in found:
+        if r.n >= OWN_LIMIT:
+            limits[r.lang] = r.most
+    return limits
+
+
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModels:
     """Count all rows with a text and a language; build the models and their rejection limits.
 
@@ -176,16 +203,7 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMode
     data = count_runs(known, text, lang).withColumn(
         "lang", F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) - 1).toArrow()
     models = build(languages, data["lang"].to_numpy(), data["run"].to_numpy().view(np.uint64), data["n"].to_numpy())
-    place = {name: i for i, name in enumerate(languages)}
-    sample = (known.select(F.substring(text, 1, 2000).alias("text"), F.col(lang).alias("lang"))
-              .orderBy(F.xxhash64("text"), "text").limit(CALIBRATION_TEXTS).collect())
-    sample = [r for r in sample if any(map(str.isalpha, r.text))]
-    models.limits = np.full(len(languages), np.inf)
-    if sample:
-        h, right = models.entropies([r.text for r in sample]), np.array([place[r.lang] for r in sample])
-        for k in set(right.tolist()):
-            own = h[right == k, k]
-            models.limits[k] = np.quantile(own, 1 - REJECTED) + own.std()
+    models.limits = rejection_limits(known, models, text, lang)
     return models
 
 

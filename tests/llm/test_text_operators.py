@@ -176,6 +176,17 @@ def test_every_run_of_a_language_counts(spark):
     assert models.entropies(texts).max() < 1.5
 
 
+def test_rejection_limits_come_from_whole_texts(spark):
+    rng = random.Random(17)
+    rows = [(sentence(rng, ENGLISH, 12), "en") for _ in range(900)] + [
+        ("1 " * 1500 + sentence(rng, GERMAN, 12), "de") for _ in range(150)]
+    models = language_id.fit(spark.createDataFrame(rows, "text string, lang string"))
+    assert np.isfinite(models.limits).all()
+    good = models.predict([sentence(rng, GERMAN, 12) for _ in range(50)])
+    assert sum(g[0] == "de" and not g[2] for g in good) >= 45
+    assert all(g[2] for g in models.predict(["zqxj vkqz xxqj qzzk", "qqq zzz xxx jjj"]))  # made up, of no language
+
+
 def test_quality_from_positives_and_unlabelled():
     rng = random.Random(9)
     good = [sentence(rng, ENGLISH, 80) for _ in range(500)]
