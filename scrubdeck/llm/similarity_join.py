@@ -204,9 +204,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest key."""
-    first = near_duplicates(docs, key, text).where(F.col(key) == F.col("component_id")).select(key)
-    return docs.join(first, key, "left_semi")
+    """``docs`` with one document of each group of near duplicates, the one with the smallest key.
+
+    Rows that share a key are one document, and any one of them stays.  Rows with a null
+    key link with nothing, so all of them stay.
+    """
+    first = (near_duplicates(docs, key, text).groupBy(key)
+             .agg(F.count("*").alias("rows"), F.max(F.col(key) == F.col("component_id")).alias("first"))
+             .where("first").checkpoint())
+    repeated = first.where("rows > 1").select(key)
+    if repeated.count() <= BROADCAST_KEYS:
+        repeated = F.broadcast(repeated)
+    return (docs.join(first.where("rows = 1"), key, "left_semi")
+            .union(docs.join(repeated, key, "left_semi").dropDuplicates([key]))
+            .union(docs.where(F.col(key).isNull())))
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

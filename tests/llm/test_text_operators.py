@@ -76,6 +76,11 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [found[i] for i in range(len(texts))] == links_by_brute_force(texts)
 
 
+def test_one_of_each_keeps_null_keys_and_one_row_a_key(odd):
+    kept = [r.doc_id for r in similarity_join.one_of_each(odd).collect()]
+    assert sorted(kept, key=lambda k: k or 0) == [None, 1, 2, 3, 5, 6, 7, 8]  # 4 is nearly 3; 5 is there twice
+
+
 def test_repeated_words_equal_a_plain_count():
     rng = random.Random(3)
     for n in (5, 9, 30, 200):
