@@ -19,6 +19,8 @@ from .texts import map_batches, table
 
 #: Pages of the corpus whose text fills the training pages, and number of those.
 SAMPLED_PAGES = 200
+#: Blocks of those pages that reach the driver at most.
+SAMPLED_BLOCKS = 20_000
 TRAINING_PAGES = 1500
 
 
@@ -39,10 +41,19 @@ def fit(passages: list[str], n: int = TRAINING_PAGES) -> Labeller:
 
 
 def fit_on(pages: DataFrame, html: str = "html", at_most: int = SAMPLED_PAGES) -> Labeller:
-    """Fit with text from the ``at_most`` pages whose checksums come first."""
-    sample = (pages.select(F.xxhash64(html).alias("at"), F.substring(html, 1, 20_000).alias("html")).where("html IS NOT NULL")
-              .orderBy("at", "html").limit(at_most).collect())
-    return fit([b.text for r in sample for b in blocks(r.html) if len(b.text) > 40])
+    """Fit with text from the ``at_most`` different pages whose checksums come first.
+
+    The tasks cut them into blocks, whole pages at a time; only blocks reach the driver.
+    """
+    summed = pages.select(F.xxhash64(html).alias("at"), F.col(html).alias("html")).where("html IS NOT NULL")
+    chosen = [r.at for r in summed.select("at").distinct().orderBy("at").limit(at_most).collect()]
+
+    def run(columns: dict[str, list]) -> dict[str, list]:
+        texts = {b.text for page in columns["html"] for b in blocks(page) if len(b.text) > 40}
+        return {"text": sorted(texts)}
+
+    found = map_batches(summed.where(F.col("at").isin(chosen)).select("html"), run, "text string").distinct()
+    return fit([r.text for r in found.orderBy(F.xxhash64("text"), "text").limit(SAMPLED_BLOCKS).collect()])
 
 
 def main_texts(pages: list[str | None], model: Labeller) -> list[str]:

@@ -243,6 +243,13 @@ def test_fingerprints_cover_texts_without_common_words(spark):
     assert len(a & b) < 0.6 * len(a | b)
 
 
+def test_pages_with_long_heads_supply_text(spark, monkeypatch):
+    story = "It is a long story that fills more than forty characters."
+    page = f"<head><script>{'x = 1; ' * 5000}</script></head><body><p>{story}</p></body>"
+    monkeypatch.setattr(main_text, "fit", lambda passages: passages)
+    assert main_text.fit_on(spark.createDataFrame([(page,), (page,), (None,)], "html string")) == [story]
+
+
 def test_article_text_of_unseen_layouts(spark):
     rng = random.Random(11)
     passages = [sentence(rng, ENGLISH + GERMAN, 60) for _ in range(60)]
