@@ -2,9 +2,8 @@
 
 A rule list is short configuration (``pattern -> replacement`` pairs written in
 Python regular-expression syntax).  It is read once on the driver, translated to
-Java regex syntax, and folded into nested ``regexp_replace`` calls: every rule is
-applied, in order, to the previous rule's result, replacing all non-overlapping
-matches left to right.
+Java regex syntax, and turned into ``regexp_replace`` calls: every rule is applied,
+in order, to the previous rule's result, replacing all non-overlapping matches left to right.
 
 The two syntaxes look alike but differ in what ``\\w``, ``\\s``, ``\\b``, ``\\v``, ``.`` and
 ``$`` match, in what ``[`` and ``&&`` mean inside a character class, in open repeat
@@ -18,6 +17,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,8 @@ _ANCHORS = {"A": r"\A", "Z": r"\z",
             "B": f"(?:(?<={_WORD})(?={_WORD})|(?<!{_WORD})(?!{_WORD}))"}
 _CONTROL = {"a": 7, "b": 8, "t": 9, "n": 10, "v": 11, "f": 12, "r": 13}
 _REPEAT = re.compile(r"\{(\d*)(,?)(\d*)\}")
+#: Rules in one nest of calls.
+NESTED_RULES = 50
 _HEX_ESCAPE = re.compile(r"x([0-9a-fA-F]{2})|u([0-9a-fA-F]{4})|U([0-9a-fA-F]{8})")
 
 
@@ -222,11 +224,27 @@ def _literal(ch: str) -> str:
 
 
 def apply_rules(c, rules: list[RewriteRule]) -> Column:
-    """Apply every rule in order to ``c``; null stays null."""
+    """Apply every rule in order to ``c``; null stays null.
+
+    A short list is one nest of ``regexp_replace`` calls.  A longer one is cut into such nests,
+    and a fold runs them one after the other: an expression never gets deeper than
+    NESTED_RULES, and every pattern stays a constant that a task compiles once.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    for rule in rules:
-        col = F.regexp_replace(col, F.lit(rule.java_pattern()), F.lit(rule.java_replacement()))
-    return col
+    nests = [rules[i:i + NESTED_RULES] for i in range(0, len(rules), NESTED_RULES)]
+    if len(nests) < 2:
+        return _nested(col, rules)
+
+    def step(text, k):
+        return reduce(lambda case, i: case.when(k == i, _nested(text, nests[i])),
+                      range(1, len(nests)), F.when(k == 0, _nested(text, nests[0])))
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(len(nests) - 1)), col, step)
+
+
+def _nested(col: Column, rules: list[RewriteRule]) -> Column:
+    return reduce(lambda text, rule: F.regexp_replace(text, F.lit(rule.java_pattern()), F.lit(rule.java_replacement())),
+                  rules, col)
 
 
 def collect_rules(rules: DataFrame, order: str = "rule_no", pattern: str = "pattern",

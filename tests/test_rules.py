@@ -31,5 +31,11 @@ def test_what_cannot_be_translated_is_refused(pattern):
 
 
 def test_long_rule_lists(spark):
-    rules = [RewriteRule(f"^{i}$", str(i + 1)) for i in range(600)]
-    assert spark.createDataFrame([("0",)], "k string").select(apply_rules("k", rules)).first()[0] == "600"
+    rules = [RewriteRule(rf"^{i}(\D*)$", rf"{i + 1}\1") for i in range(3000)]
+    texts = ["0", "2999x", "17a", "none", "", None]
+    found = spark.createDataFrame([(t,) for t in texts], "k string").select("k", apply_rules("k", rules).alias("r"))
+    for text, rewritten in found.collect():
+        expected = text
+        for rule in rules if text is not None else ():
+            expected = re.sub(rule.pattern, rule.replacement, expected)
+        assert rewritten == expected
