@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ..operators.ranking import global_row_number
 from ..workspace import fresh_folder
 from .bpe import encoder
-from .texts import map_batches, table
+from .texts import BATCH_BYTES, map_batches, table
 
 LENGTH_CLASSES = 512
 #: The program ends once it needs at most this share more than the documents' own length.
@@ -259,7 +259,8 @@ def pack(docs: DataFrame, key: str, text: str, tokenizer: str, end_id: int, size
 
     narrow = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     path = fresh_folder(spark, "pieces")
-    map_batches(narrow, measure, f"key {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint").write.parquet(path)
+    map_batches(narrow, measure, f"key {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint",
+                BATCH_BYTES).write.parquet(path)  # the more words meet, the more they share
     pieces = spark.read.parquet(path)
     counts = np.zeros(size, np.int64)
     for length, n in pieces.where(F.col("length") < size).groupBy("length").count().collect():

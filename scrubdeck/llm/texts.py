@@ -6,13 +6,18 @@ slices of bounded size, so a run of very long texts cannot fill a worker's memor
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
+#: Bytes that a task hands to Python at once (one row at least).
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 #: Words are runs of anything but the space and the control characters tab to carriage return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -21,16 +26,37 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of ``batch`` of about SLICE_BYTES each (one row at least)."""
-    rows = max(1, int(batch.num_rows * SLICE_BYTES / max(batch.nbytes, 1)))
+def in_arrow(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
+    """``df.mapInArrow`` in bounded memory: small batches go in, and what a task has freed goes back to the system.
+
+    Python workers live on from task to task and from job to job, so what they keep adds up.
+    """
+    conf = df.sparkSession.conf
+    now = str(conf.get(_BATCH_SETTING, "")).rstrip("bB")
+    if not now.isdigit() or int(now) > BATCH_BYTES:
+        conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+    @wraps(run)
+    def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+        if trim:
+            trim(0)
+
+    return df.mapInArrow(tidy, schema)
+
+
+def _slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of ``batch`` of about ``size`` bytes each (one row at least)."""
+    rows = max(1, int(batch.num_rows * size / max(batch.nbytes, 1)))
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)
 
 
 def map_batches(df: DataFrame, func: Callable[[dict[str, list]], dict[str, list]],
-                schema: str) -> DataFrame:
-    """Apply ``func`` (columns in, columns out, as lists) to every slice of ``df``."""
+                schema: str, size: int = SLICE_BYTES) -> DataFrame:
+    """Apply ``func`` (columns in, columns out, as lists) to every slice of ``df``, of about ``size`` bytes."""
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
 
@@ -38,12 +64,12 @@ def map_batches(df: DataFrame, func: Callable[[dict[str, list]], dict[str, list]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch):
+            for part in _slices(batch, size):
                 out = func(part.to_pydict())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(out[f.name], type=f.type, from_pandas=True) for f in arrow], schema=arrow)
 
-    return df.mapInArrow(run, schema)
+    return in_arrow(df, run, schema)
 
 
 def keep_rows(df: DataFrame, text: str, wanted: Callable[[list], list]) -> DataFrame:
@@ -53,7 +79,7 @@ def keep_rows(df: DataFrame, text: str, wanted: Callable[[list], list]) -> DataF
             for part in _slices(batch):
                 yield part.filter(pa.array(wanted(part.column(text).to_pylist()), pa.bool_()))
 
-    return df.mapInArrow(run, df.schema)
+    return in_arrow(df, run, df.schema)
 
 
 def map_column(df: DataFrame, text: str, func: Callable[[list], list]) -> DataFrame:
@@ -65,7 +91,7 @@ def map_column(df: DataFrame, text: str, func: Callable[[list], list]) -> DataFr
                 new = pa.array(func(part.column(at).to_pylist()), part.schema.field(at).type)
                 yield part.set_column(at, part.schema.field(at), new)
 
-    return df.mapInArrow(run, df.schema)
+    return in_arrow(df, run, df.schema)
 
 
 def n_words(text: Column) -> Column:
