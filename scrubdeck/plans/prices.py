@@ -1,14 +1,15 @@
-"""Asking-price summaries per cleaned brand and model."""
+"""Asking prices: summaries per cleaned brand and model, and the prices of comparable cars."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.nearest import counted_median, nearest
 from ..operators.profile import MAX_PERCENTILE_DISTINCT, QUARTILES
 from ..operators.quantiles import grouped_quartiles
 from ..sources.tables import read_table
-from .cleaning import cleaning_trace_sql, clean_frame, load_dictionaries
+from .cleaning import CLEAN_TEST_LISTINGS_SQL, cleaning_trace_sql, clean_frame, load_dictionaries
 
 
 def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +52,25 @@ def approx_price_median_by_model(spark: SparkSession, data_dir: str,
         F.count(F.lit(1)).alias("n"), F.percentile_approx(p, 0.5, accuracy).alias("median_price"))
 
 
+def comparable_prices(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each test listing the prices of the ``k`` training listings of its brand, model and year nearest in mileage.
+
+    Listings that tie with the last are included; exact repeats of a training listing count once.
+    """
+    dicts = load_dictionaries(spark, data_dir)
+    kind = F.when(F.col("brand").isNotNull() & F.col("model").isNotNull() & F.col("year").isNotNull(),
+                  F.struct("brand", "model", (F.col("year") + F.lit(0.0)).alias("year"))).alias("kind")
+    asked = clean_frame(read_table(spark, data_dir, "car_test"), dicts).select("car_id", kind, (F.col("mileage") + F.lit(0.0)).alias("mileage"))
+    offers = (clean_frame(read_table(spark, data_dir, "car_train").distinct(), dicts, drop_target=False)
+              .select(kind, "mileage", "price"))
+    found = nearest(offers, asked, "kind", "mileage", "price", k).select(
+        "kind", "mileage", F.col("n").alias("comparables"), counted_median(F.col("found")).alias("median_price"),
+        F.array_min("found.value").alias("min_price"), F.array_max("found.value").alias("max_price"), F.col("reach").alias("mileage_gap"))
+    return asked.join(found, ["kind", "mileage"], "left").select(
+        "car_id", F.coalesce("comparables", F.lit(0)).cast("bigint").alias("n"), "median_price", "min_price", "max_price", "mileage_gap")
+
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect)
 # ---------------------------------------------------------------------------
@@ -60,3 +80,13 @@ SELECT brand_final AS brand, model_cleaned AS model, count(price) AS n, avg(pric
        stddev_samp(price) AS std, min(price) AS min, quantile_cont(price, 0.25) AS q25,
        quantile_cont(price, 0.5) AS q50, quantile_cont(price, 0.75) AS q75, max(price) AS max
 FROM trace GROUP BY brand_final, model_cleaned"""
+
+COMPARABLE_PRICES_SQL = cleaning_trace_sql("(SELECT DISTINCT * FROM car_train)") + f""",
+offers AS (SELECT brand_final AS brand, model_cleaned AS model, year, mileage, price FROM trace WHERE mileage IS NOT NULL),
+asked AS (SELECT row_number() OVER () AS i, * FROM ({CLEAN_TEST_LISTINGS_SQL})),
+placed AS (SELECT i, price, abs(o.mileage - a.mileage) AS away,
+                  rank() OVER (PARTITION BY i ORDER BY abs(o.mileage - a.mileage)) AS place
+           FROM asked a JOIN offers o USING (brand, model, year)),
+found AS (SELECT i, count(*) AS n, median(price) AS median_price, min(price) AS min_price,
+                 max(price) AS max_price, max(away) AS mileage_gap FROM placed WHERE place <= 10 AND away IS NOT NULL GROUP BY i)
+SELECT car_id, coalesce(n, 0) AS n, median_price, min_price, max_price, mileage_gap FROM asked LEFT JOIN found USING (i)"""
