@@ -1,12 +1,13 @@
-"""Import of exported listing CSV lines: typed rows plus a quarantine of bad lines."""
+"""Import of exported listings, from CSV lines or whole files: typed rows plus a quarantine of bad records."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.csv_files import parse_exports
 from ..sources.csv_lines import parse_lines, rejected_lines, typed_columns, typed_rows
-from ..sources.tables import read_table
+from ..sources.tables import LISTING_COLUMNS, read_table
 from ..workspace import fresh_folder
 
 LINE_KEYS = ["line_id", "file_name", "line_no", "line"]
@@ -42,6 +43,25 @@ def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_lines(parse_lines(read_table(spark, data_dir, "listing_csv_lines")), LINE_KEYS)
 
 
+def import_exports(files: DataFrame, folder: str, text: str = "text", key: str = "file_id") -> tuple[DataFrame, DataFrame]:
+    """Import the files in ``text`` below ``folder``; returns the tables (good rows, quarantine) as written.
+
+    Records are parsed once and written by outcome; each of the two tables reads its own part.
+    """
+    parsed = parse_exports(files, text, [key])
+    staged = parsed.withColumn("outcome", F.when(F.col("reason").isNull(), "good").otherwise("rejected"))
+    staged.write.mode("errorifexists").partitionBy("outcome").parquet(folder)
+    written = files.sparkSession.read.schema(staged.schema).parquet(folder)
+    return (written.where("outcome = 'good'").select(key, *[name for name, _ in LISTING_COLUMNS]),
+            written.where("outcome = 'rejected'").select(key, "record_no", "record", "reason"))
+
+
+def import_listing_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the export files of several exporters, finding each column by the file's own header."""
+    good, _ = import_exports(read_table(spark, data_dir, "listing_exports"), fresh_folder(spark, "import_listing_exports"))
+    return good
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect)
 # ---------------------------------------------------------------------------
@@ -63,7 +83,7 @@ WITH split AS (
 fielded AS (SELECT *, {field} AS f, len(raw) AS n_fields FROM split),
 classified AS (
   SELECT *, CASE WHEN line = '{HEADER}' THEN 'header'
-                 WHEN n_fields <> {len(HEADER_FIELDS)} THEN 'field_count'
+                 WHEN line IS NULL OR n_fields <> {len(HEADER_FIELDS)} THEN 'field_count'
                  WHEN {checks} THEN 'bad_number' END AS reason
   FROM fielded)
 """

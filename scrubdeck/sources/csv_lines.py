@@ -50,7 +50,7 @@ def _missing(text: Column) -> Column:
     return text.isin(MISSING_TOKENS)
 
 
-def _field_ok(text: Column) -> Column:
+def field_ok(text: Column) -> Column:
     return _missing(text) | text.rlike(DECIMAL_PATTERN)
 
 
@@ -59,7 +59,8 @@ def parse_lines(lines: DataFrame, line_col: str = "line",
     """Add ``fields`` (unquoted texts), ``n_fields`` and ``reason`` (null for a good line).
 
     ``reason`` is 'header' for header lines, 'field_count' for a wrong number of
-    fields and 'bad_number' when a numeric field is neither missing nor a number.
+    fields and 'bad_number' when a numeric field is neither missing nor a number.  A null line
+    has no fields.
     The verdict is one fold over the fields (count them, and flag a bad numeric
     field by its position), so a filter on ``reason`` that the optimizer moves
     towards the scan still parses each line once.
@@ -72,18 +73,18 @@ def parse_lines(lines: DataFrame, line_col: str = "line",
     def step(acc, text):
         is_numeric = F.coalesce(F.get(numeric, acc["n"]), F.lit(False))
         return F.struct((acc["n"] + 1).alias("n"),
-                        (acc["bad"] | (is_numeric & ~_field_ok(text))).alias("bad"))
+                        (acc["bad"] | (is_numeric & ~field_ok(text))).alias("bad"))
 
     def verdict(acc):
         return (F.when(acc["n"] != len(columns), F.lit("field_count"))
                 .when(acc["bad"], F.lit("bad_number")))
 
-    reason = F.when(F.col(line_col) == header, F.lit("header")).otherwise(
+    reason = F.when(F.col(line_col).isNull(), F.lit("field_count")).when(F.col(line_col) == header, F.lit("header")).otherwise(
         F.aggregate(F.col("fields"), start, step, verdict))
     return df.withColumn("n_fields", F.size("fields")).withColumn("reason", reason)
 
 
-def _typed(text: Column, dtype: T.DataType) -> Column:
+def typed_value(text: Column, dtype: T.DataType) -> Column:
     value = F.when(~_missing(text), text)
     if isinstance(dtype, T.StringType):
         return value
@@ -97,7 +98,7 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
 def typed_columns(columns=LISTING_COLUMNS) -> list[Column]:
     """Typed listing columns from the ``fields`` array; null on lines that are not good."""
     good = F.col("reason").isNull()
-    return [F.when(good, _typed(F.col("fields")[i], t)).alias(name)
+    return [F.when(good, typed_value(F.col("fields")[i], t)).alias(name)
             for i, (name, t) in enumerate(columns)]
 
 
@@ -109,15 +110,3 @@ def typed_rows(parsed: DataFrame, columns=LISTING_COLUMNS) -> DataFrame:
 def rejected_lines(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """Bad (non-header) parsed lines with ``keep`` columns and the reason."""
     return parsed.where(F.col("reason").isNotNull() & (F.col("reason") != "header")).select(*keep, "reason")
-
-
-def read_csv_files(spark, path: str, columns=LISTING_COLUMNS) -> tuple[DataFrame, DataFrame]:
-    """Parse CSV files at ``path`` (one record per line) into (good rows, rejected lines).
-
-    Rejected lines carry the file name and the line text.  Line numbers are not
-    known for plain text files; use a table of numbered lines for those.
-    """
-    lines = spark.read.text(path).select(F.col("value").alias("line"),
-                                         F.col("_metadata.file_path").alias("file_name"))
-    parsed = parse_lines(lines, "line", columns)
-    return typed_rows(parsed, columns), rejected_lines(parsed, ["file_name", "line"])

@@ -69,7 +69,7 @@ def test_read_csv_files(spark, tmp_path):
     (folder / "a.csv").write_text("\n".join([HEADER, ROW.format(model='" Corsa, 5dr"'),
                                               ROW.format(model="NA"), "7,x"]) + "\n", encoding="utf-8")
     (folder / "b.csv").write_text("\n".join([HEADER, ROW.format(model=" Kuga")]) + "\n", encoding="utf-8")
-    from scrubdeck.sources.csv_lines import read_csv_files
+    from scrubdeck.sources.csv_files import read_csv_files
     good, bad = read_csv_files(spark, str(folder))
     assert sorted(r["model"] or "" for r in good.collect()) == ["", " Corsa, 5dr", " Kuga"]
     rejected = bad.collect()
@@ -89,3 +89,10 @@ def test_quotes_anywhere_and_fields_of_any_length(spark):
     assert got == cases
     numbers = spark.createDataFrame([("0\r",), ("0\n",), ("-1.5",)], "n string")
     assert [r.ok for r in numbers.select(F.col("n").rlike(DECIMAL_PATTERN).alias("ok")).collect()] == [False, False, True]
+
+
+def test_a_null_line_is_rejected(spark):
+    from scrubdeck.sources.csv_lines import parse_lines, rejected_lines, typed_rows
+    parsed = parse_lines(spark.createDataFrame([(1, None), (2, ROW.format(model="A"))], "n int, line string"))
+    assert typed_rows(parsed).count() == 1
+    assert [tuple(r) for r in rejected_lines(parsed, ["n"]).collect()] == [(1, "field_count")]
