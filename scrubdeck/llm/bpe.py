@@ -41,7 +41,7 @@ _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
 #: Encoded words that one Python worker keeps (about 30 MB): those met last.
 CACHED_WORDS = 200_000
 #: Bytes of words that walk the trie together.
-WALK_BYTES = 1 << 21
+WALK_BYTES = 1 << 20
 #: Words of more bytes are walked one by one.
 LONG = 64
 

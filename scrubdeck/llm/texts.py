@@ -32,7 +32,7 @@ def in_arrow(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[p
     Python workers live on from task to task and from job to job, so what they keep adds up.
     """
     conf = df.sparkSession.conf
-    now = str(conf.get(_BATCH_SETTING, "")).rstrip("bB")
+    now = conf.get(_BATCH_SETTING).rstrip("b")
     if not now.isdigit() or int(now) > BATCH_BYTES:
         conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 

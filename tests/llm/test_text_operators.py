@@ -154,7 +154,7 @@ def test_mix_meets_targets_and_reruns_agree(spark):
     taken = mixing.mix(docs)
     sums = {r.source: r.n for r in taken.groupBy("source").agg(F.sum(F.size(F.split("text", " "))).alias("n")).collect()}
     for r in mixing.plan_mix(docs, mixing.source_targets).collect():
-        assert abs(sums[r["_source"]] - r.target) <= 60 and r.target <= 2 * r.total + 1
+        assert abs(sums[r[mixing.OF + "source"]] - r.target) <= 60 and r.target <= 2 * r.total + 1
     assert taken.exceptAll(mixing.mix(docs)).count() == 0
 
 
