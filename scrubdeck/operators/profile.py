@@ -150,9 +150,16 @@ def stored_order(df: DataFrame, position: str = "position") -> DataFrame:
 def first_rows(df: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows in stored order (files by name, rows by index), numbered from 1.
 
-    A top-``n`` over (file, row index): each task keeps its ``n`` smallest, so
-    only ``n`` rows per task reach the final merge.
+    Files are opened by name until ``n`` rows are found, and no others are read.
     """
+    path, first, found = F.col("_metadata.file_path"), [], 0
+    for file in sorted(df.inputFiles()):
+        names = [file, file.replace(":///", ":/", 1)]  # the same path in two spellings
+        first += names
+        found += df.where(path.isin(names)).limit(n - found).count()
+        if found >= n:
+            df = df.where(path.isin(first))
+            break
     ordered = stored_order(df).orderBy("__file", "__row").limit(n)
     cols = df.columns
     # the window runs over the n rows left after the limit

@@ -124,16 +124,18 @@ def chi_square_tests(df: DataFrame, columns: list[str]) -> DataFrame:
     correction applies when dof = 1.  The statistic needs only observed
     cells: sum (O-E)^2/E over all cells equals sum O^2/E over observed cells
     minus n; with the correction (a 2x2 table) the four cells are enumerated
-    from the two levels of each column.
+    from the two levels of each column.  Distinct combinations of all columns are counted
+    first, so only those are listed once for each pair.
     """
     pairs = list(combinations(columns, 2))
     cells = F.array(*[F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
                                F.col(f"`{a}`").cast("string").alias("a"),
                                F.col(f"`{b}`").cast("string").alias("b")) for a, b in pairs])
-    long = df.select(F.inline(cells)).where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    combined = df.groupBy(*[f"`{c}`" for c in columns]).agg(F.count(F.lit(1)).alias("__k"))
+    long = combined.select("__k", F.inline(cells)).where(F.col("a").isNotNull() & F.col("b").isNotNull())
     key = ["column_a", "column_b"]
     shared_root(df.sparkSession)
-    observed = long.groupBy(*key, "a", "b").agg(F.count(F.lit(1)).alias("o")).checkpoint(eager=True)
+    observed = long.groupBy(*key, "a", "b").agg(F.sum("__k").alias("o")).checkpoint(eager=True)
     rows = observed.groupBy(*key, "a").agg(F.sum("o").alias("ra"))
     cols = observed.groupBy(*key, "b").agg(F.sum("o").alias("cb"))
     sizes = observed.groupBy(*key).agg(F.sum("o").alias("n"),

@@ -28,17 +28,15 @@ def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per repeated car_id: rows, distinct whole rows, distinct prices, the
     price range, and kind 'exact_repeat' (every row identical) or 'relisting'.
 
-    Only (car_id, row fingerprint, price) is shuffled, once, by car_id; the
-    fingerprint is two independent hashes of the whole row (96 bits), compared
-    only among the few rows of one id.  Both aggregation levels then run on
-    the same partitioning without another exchange.
+    Only (car_id, row fingerprint, price) is shuffled; the fingerprint is two independent hashes
+    of the whole row (96 bits), compared only among the few rows of one id.  Repeats are counted
+    before anything moves, so an id that a placeholder gave to many listings fills no task.
     """
     listings = read_table(spark, data_dir, "car_train")
     # the hashes skip nulls, so which columns are null is hashed as well
     cols = [x for c in listings.columns for x in (F.col(c), F.col(c).isNull())]
     narrow = listings.select("car_id", F.xxhash64(*cols).alias("fp1"), F.hash(*cols).alias("fp2"), "price")
-    rows = (narrow.repartition("car_id")
-            .groupBy("car_id", "fp1", "fp2", "price").agg(F.count(F.lit(1)).alias("k")))
+    rows = narrow.groupBy("car_id", "fp1", "fp2", "price").agg(F.count(F.lit(1)).alias("k"))
     groups = (rows.groupBy("car_id")
               .agg(F.sum("k").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"),
                    F.count_distinct("price").alias("n_prices"),

@@ -3,8 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from scrubdeck.plans import preparation
+from scrubdeck.plans import preparation, repairs
 from scrubdeck.plans.cleaning import cleaned_listings
 from scrubdeck.sources.tables import read_table
 
@@ -28,7 +29,7 @@ def test_one_stored_cheapest_row_per_car(spark, data_dir):
 def test_training_table_has_no_gaps(spark, data_dir):
     made = preparation.build_training_table(spark, data_dir)
     assert made.count() == read_table(spark, data_dir, "car_train").select("car_id").distinct().count()
-    assert made.where(" OR ".join(f"{c} IS NULL" for c in made.columns if c not in ("car_id", "price"))).count() == 0
+    assert made.where(" OR ".join(f"{c} IS NULL" for c in made.columns if c != "car_id")).count() == 0
     assert made.where("year > 2020 OR mileage < 0 OR tax < 0 OR mpg NOT BETWEEN 0 AND 300 OR paint_quality > 100").count() == 0
 
 
@@ -39,3 +40,24 @@ def test_labels_are_unified_and_unlisted_models_kept(spark, data_dir):
     assert after.where("brand IS NULL").count() <= before.where("brand IS NULL").count()
     if data_dir.endswith("sf0.001"):
         assert before.where("brand = 'Morr'").count() > 0 == after.where("brand = 'Morr'").count()
+
+
+def test_missing_prices_are_filled(spark, small_dir, tmp_path):
+    for name in ("brand_aliases", "model_aliases", "model_rules", "model_brands"):
+        (tmp_path / f"{name}.parquet").symlink_to(os.path.join(small_dir, f"{name}.parquet"))
+    listings = read_table(spark, small_dir, "car_train")
+    # every third price is removed for the test
+    listings.withColumn("price", F.when(F.col("car_id") % 3 > 0, F.col("price"))).write.parquet(str(tmp_path / "car_train.parquet"))
+    made = preparation.build_training_table(spark, str(tmp_path))
+    assert made.count() > 0 == made.where("price IS NULL").count()
+
+
+def test_nearly_new_cars_are_those_of_both_conditions_newest_first(spark, data_dir):
+    found = repairs.nearly_new_cars(spark, data_dir).orderBy("rank").collect()
+    expected = cleaned_listings(spark, data_dir).collect()
+    expected = [r for r in expected if r.mileage is not None and r.mileage < 1000 and r.previous_owners == 0]
+    rows = [tuple(r[c] for c in expected[0].__fields__) for r in found]
+    assert expected and sorted(rows, key=repr) == sorted(map(tuple, expected), key=repr)
+    assert [r["rank"] for r in found] == list(range(1, len(found) + 1))
+    years = [r.year for r in found]
+    assert years == sorted(years, key=lambda y: (y is None, -(y or 0)))
