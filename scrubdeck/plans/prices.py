@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.binning import explaining_bands
 from ..operators.nearest import counted_median, nearest
 from ..operators.profile import MAX_PERCENTILE_DISTINCT, QUARTILES
 from ..operators.quantiles import grouped_quartiles
-from ..sources.tables import read_table
+from ..sources.tables import NUMERIC_FEATURES, read_table
 from .cleaning import CLEAN_TEST_LISTINGS_SQL, cleaning_trace_sql, clean_frame, load_dictionaries
 
 
@@ -71,6 +72,15 @@ def comparable_prices(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
 
 
+def price_breakpoints(spark: SparkSession, data_dir: str, most: int = 5) -> DataFrame:
+    """For each numeric feature the at most ``most`` bands of values between which prices differ most."""
+    listings = read_table(spark, data_dir, "car_train")
+    values = F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value"), "price") for c in NUMERIC_FEATURES]))
+    return explaining_bands(listings.select(values), "feature", "value", "price", most).withColumnRenamed("mean", "mean_price").select(
+        "feature", "band", "low", "high", "n", "mean_price", "explained")
+
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect)
 # ---------------------------------------------------------------------------
