@@ -11,6 +11,7 @@ has not back off to shorter ones.  A batch of texts looks each of its different
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,12 +30,14 @@ UNDETERMINED = "und"
 
 _SPACE = 32
 _LETTER = np.array([chr(i).isalpha() for i in range(1 << 16)])
+_MARK = np.array([unicodedata.category(chr(i))[0] == "M" for i in range(1 << 16)])
 
 
 def _codes(text: str) -> np.ndarray:
-    """Lower-case letters as 16-bit codes, all else as single spaces; starts with a space."""
+    """Lower-case letters, with the marks that follow them, as 16-bit codes, all else as single spaces; starts with a space."""
     codes = np.frombuffer((" " + text.lower()).encode("utf-16-le", "surrogatepass"), "<u2").astype(np.uint64)
-    codes[~_LETTER[codes]] = _SPACE
+    marked = np.maximum.accumulate(np.where(_MARK[codes], 0, np.arange(len(codes))))  # what a mark belongs to
+    codes[~_LETTER[codes[marked]]] = _SPACE
     return codes[np.concatenate([[True], (codes[1:] != _SPACE) | (codes[:-1] != _SPACE)])]
 
 

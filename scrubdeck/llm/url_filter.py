@@ -25,7 +25,7 @@ BITS_PER_KEY = 12
 HASHES = 4
 #: host and path of each rule, and its verdict; a rule holds for subdomains and longer paths.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
-#: Hosts with one of these words in their name are listed as blocked where no rule decides.
+#: Hosts with one of these words as a whole part of their name, between dots and hyphens, are blocked where no rule decides.
 SPAM_WORDS = ("spam", "pills", "bets", "casino", "porn", "viagra", "poker", "loans", "replica", "torrent")
 
 
@@ -100,10 +100,11 @@ def rule_keys(rules: dict[str, str]) -> Column:
 
 
 def judge(pages: DataFrame, rules: dict[str, str] = RULES, words: tuple[str, ...] = SPAM_WORDS,
-          key: str = "page_id", url: str = "url") -> DataFrame:
+          key: str = "page_id", url: str = "url", blocked: DataFrame | None = None) -> DataFrame:
     """``key``, host, path, ``rule`` (the longest that fits, or null) and ``verdict`` (allow or block).
 
-    Where no rule fits, hosts on the list of spam hosts are blocked.  Null and broken addresses
+    Where no rule fits, hosts named after one of the ``words`` are blocked, and so are those that the
+    table ``blocked`` lists in its first column, of any length.  Null and broken addresses
     are allowed.  Repeated rows stay; other columns are ignored.
     """
     asked = with_address(pages.select(F.col(key), F.col(url)), url).withColumn("keys", rule_keys(rules))
@@ -111,7 +112,12 @@ def judge(pages: DataFrame, rules: dict[str, str] = RULES, words: tuple[str, ...
     shared_root(pages.sparkSession)
     universe = universe.checkpoint()
     by_verdict = {v: build_cascade(universe, F.col("key").isin([r for r in rules if rules[r] == v])) for v in ("allow", "block")}
-    spam = build_cascade(asked.select(F.col("host").alias("key")).distinct(), F.col("key").rlike("|".join(words)))
+    hosts = asked.select(F.col("host").alias("key")).distinct()
+    bad = F.col("key").rlike(rf"(^|[.-])({'|'.join(words)})($|[.-])") if words else F.lit(False)
+    if blocked is not None:
+        named = blocked.select(F.col(blocked.columns[0]).alias("key"), F.lit(True).alias("named")).distinct()
+        hosts, bad = hosts.join(named, "key", "left"), bad | F.col("named").isNotNull()
+    spam = build_cascade(hosts, bad)
 
     def longest(verdict: str) -> Column:
         fits = F.filter("keys", lambda k: contains(by_verdict[verdict], k))

@@ -261,3 +261,17 @@ def test_article_text_of_unseen_layouts(spark):
     assert [b.text for b in html_blocks.blocks(page)] == ["Menu", "A & B", "one two three four", "five"]
     pages = spark.createDataFrame([(1, None, None), (2, "u", "<p>")], "page_id bigint, url string, html string")
     assert [r.text for r in main_text.extract(pages, model).collect()] == ["", ""]
+
+
+def test_only_whole_names_and_listed_hosts_are_blocked(spark):
+    hosts = {"alphabets.org2": 0, "replicate.com": 0, "spamhaus.net": 0, "loansome-dove.net": 0, "cheap-pills.net": 1, "poker.x.io": 1,
+             "listed.io": 1, "un.listed.io": 0}
+    pages = spark.createDataFrame([(i, f"http://{h}/a") for i, h in enumerate(hosts)], "page_id bigint, url string")
+    listed = spark.createDataFrame([("listed.io",), ("elsewhere.io",), ("listed.io",), (None,)], "host string")
+    got = {r.host: r.verdict for r in url_filter.judge(pages, {"none.example/": "block"}, blocked=listed).collect()}
+    assert got == {h: "block" if bad else "allow" for h, bad in hosts.items()}
+
+
+def test_marks_stay_with_their_letters():
+    assert len(language_id._codes("हिन्दी भाषा")) == len(" हिन्दी भाषा")
+    assert len(language_id._codes("\u0301 1\u0301")) == 1
