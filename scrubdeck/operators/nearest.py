@@ -9,7 +9,7 @@ whatever the size of its group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .ranking import running_total
@@ -56,10 +56,12 @@ def nearest(points: DataFrame, queries: DataFrame, group: str, position: str, va
         F.flatten(F.transform("near", lambda p: p["values"])).alias("found"))
 
 
-def counted_median(found):
-    """The middle of the numbers in an array of (value, c), each value c times; the mean of the two middle ones if even."""
+def counted_median(found: Column, total: Column) -> Column:
+    """The middle of the numbers in an array of (value, c), each value c times; the mean of the two middle ones if even.
+
+    ``total`` is the sum of all c.
+    """
     ordered = F.array_sort(found)
-    total = F.aggregate(found, F.lit(0).cast("bigint"), lambda s, x: s + x["c"])
 
     def value_at(rank):
         start = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(None).cast("double").alias("value"))

@@ -65,7 +65,7 @@ def comparable_prices(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     offers = (clean_frame(read_table(spark, data_dir, "car_train").distinct(), dicts, drop_target=False)
               .select(kind, "mileage", "price"))
     found = nearest(offers, asked, "kind", "mileage", "price", k).select(
-        "kind", "mileage", F.col("n").alias("comparables"), counted_median(F.col("found")).alias("median_price"),
+        "kind", "mileage", F.col("n").alias("comparables"), counted_median(F.col("found"), F.col("n")).alias("median_price"),
         F.array_min("found.value").alias("min_price"), F.array_max("found.value").alias("max_price"), F.col("reach").alias("mileage_gap"))
     return asked.join(found, ["kind", "mileage"], "left").select(
         "car_id", F.coalesce("comparables", F.lit(0)).cast("bigint").alias("n"), "median_price", "min_price", "max_price", "mileage_gap")

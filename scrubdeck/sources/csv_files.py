@@ -28,8 +28,9 @@ def split_records(text: Column) -> Column:
     A byte order mark is no part of the header, and a line break at the end adds no record.
     """
     body = F.regexp_replace(F.regexp_replace(text, r"\A\x{FEFF}", ""), r"\r?\n\z", "")
-    records = F.regexp_extract_all(F.concat(F.lit("\n"), body), F.lit(RECORD_PATTERN), 1)
-    return F.transform(records, lambda r, i: F.when(i < F.size(records) - 1, F.regexp_replace(r, r"\r\z", "")).otherwise(r))
+    # the carriage return before each line end goes; the last record, which has no line end, gets one to lose
+    records = F.regexp_extract_all(F.concat(F.lit("\n"), body, F.lit("\r")), F.lit(RECORD_PATTERN), 1)
+    return F.transform(records, lambda r: F.regexp_replace(r, r"\r\z", ""))
 
 
 def _letters(name: Column) -> Column:

@@ -4,6 +4,7 @@ import random
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from scrubdeck.operators import nearest as module
 from scrubdeck.operators.nearest import counted_median, nearest
@@ -17,7 +18,7 @@ def test_nearest_equals_brute_force(spark, monkeypatch, seed, k, span):
     points = [(rng.choice(groups), rng.choice([None] + [float(rng.randrange(span))] * 20), float(rng.randrange(9))) for _ in range(600)]
     queries = [(rng.choice(groups + ["none"]), rng.choice([None, -5.0] + [rng.randrange(2 * span) / 2] * 20)) for _ in range(150)]
     found = nearest(spark.createDataFrame(points, "g string, x double, v double"), spark.createDataFrame(queries, "g string, x double"),
-                    "g", "x", "v", k).withColumn("median", counted_median("found")).collect()
+                    "g", "x", "v", k).withColumn("median", counted_median(F.col("found"), F.col("n"))).collect()
     got = {(r.g, r.x): (r.n, r.reach, r.median, sorted(v for v, c in r.found for _ in range(c))) for r in found}
     expected = {}
     for g, x in set(queries):
