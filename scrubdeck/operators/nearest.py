@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .ranking import running_total
 
-BLOCK = 64
+BLOCK = 32
 
 
 def nearest(points: DataFrame, queries: DataFrame, group: str, position: str, value: str, k: int) -> DataFrame:

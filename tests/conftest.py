@@ -21,9 +21,7 @@ def spark():
     from scrubdeck.session import local_session
     session = local_session(cores=4, shuffle_partitions=4, app_name="scrubdeck-tests")
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="scrubdeck-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="scrubdeck-tests-"))
     yield session
 
 
