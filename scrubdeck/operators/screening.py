@@ -8,6 +8,7 @@ running totals of :mod:`scrubdeck.operators.ranking` (no single-task window).
 from __future__ import annotations
 
 import math
+from functools import reduce
 from itertools import combinations
 
 import pandas as pd
@@ -16,9 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..workspace import shared_root
+from .binning import explaining_bands
 from .ranking import average_ranks
 
 SPLIT_BUCKETS = 1_000_000
+#: Numbers are compared with texts by so many bands of their values.
+BANDS = 20
 
 
 def hash_part(key: Column, fraction: float, seed: int, held_out: str = "validation",
@@ -69,6 +73,33 @@ def spearman(df: DataFrame, features: list[str], target: str) -> DataFrame:
         "feature", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "rho")
 
 
+def association(df: DataFrame, numbers: list[str], texts: list[str], target: str) -> DataFrame:
+    """How much of the variation of ``target`` each feature explains: (feature, n_groups, association).
+
+    One measure for all: the squared correlation ratio, between the values of a text or the bands of a number
+    that explain most.  Missing values are a group of their own.  It is corrected for the number of groups, since
+    many small groups explain something by chance; only a feature that leaves nothing unexplained has 1.
+    Null when the target does not vary.
+    """
+    df = df.where(F.col(target).isNotNull())
+    listed = lambda names, kind: F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast(kind).alias("value"), F.col(target).alias("target")) for c in names]))
+    groups = []
+    if numbers:
+        groups.append(explaining_bands(df.select(listed(numbers, "double")), "feature", "value", "target", BANDS).select("feature", "n", "mean"))
+    if texts:
+        groups.append(df.select(listed(texts, "string")).groupBy("feature", "value")
+                      .agg(F.count(F.lit(1)).alias("n"), F.avg("target").alias("mean")).select("feature", "n", "mean"))
+    whole = df.agg(F.count(F.lit(1)).alias("rows"), F.avg(target).alias("middle"), F.var_pop(target).alias("variance"))
+    between = (reduce(DataFrame.unionByName, groups).join(F.broadcast(whole))  # one row
+               .groupBy("feature", "rows", "variance")
+               .agg(F.count(F.lit(1)).alias("n_groups"), F.sum(F.col("n") * (F.col("mean") - F.col("middle")) ** 2).alias("between")))
+    left = 1 - F.try_divide("between", F.col("rows") * F.col("variance"))
+    corrected = 1 - left * F.try_divide(F.col("rows") - 1, F.col("rows") - F.col("n_groups"))
+    return between.select("feature", "n_groups", F.when(left < 1e-9, F.lit(1.0)).when(left.isNotNull(), F.coalesce(
+        F.greatest(corrected, F.lit(0.0)), F.lit(0.0))).alias("association"))
+
+
 def _chi2_sf(stat: float, dof: float) -> float:
     """Upper tail of the chi-square distribution (regularised upper incomplete gamma)."""
     if stat is None or dof is None or math.isnan(stat):

@@ -45,12 +45,15 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
                        drop_target=False)
 
 
+def _with_expensive(data: DataFrame) -> DataFrame:
+    """``data`` with ``expensive``: 1 for a price above the median, else 0."""
+    return (with_row(data, median_row(data, "price"))
+            .withColumn("expensive", (F.col("price") > F.col("m")).cast("double")))
+
+
 def eliminate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature ranking by recursive elimination, classifying prices above the median."""
-    data = _labelled(spark, data_dir)
-    labelled = (with_row(data, median_row(data, "price"))
-                .withColumn("expensive", (F.col("price") > F.col("m")).cast("double")))
-    return models.eliminate_features(labelled, FEATURES, "expensive", spark)
+    return models.eliminate_features(_with_expensive(_labelled(spark, data_dir)), FEATURES, "expensive", spark)
 
 
 def lasso_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +61,30 @@ def lasso_select(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.lasso_select(_labelled(spark, data_dir), FEATURES, "price", spark)
 
 
+def select_features(train: DataFrame, k: int = 5) -> dict[str, list[str]]:
+    """The ``k`` best price features by three methods, learnt from ``train``.
+
+    'filter' takes the features most strongly associated with the price, 'wrapper' those left after the weakest
+    feature of a fitted model was dropped again and again, 'embedded' the heaviest in an L1-penalised regression.
+    """
+    spark = train.sparkSession
+    best = lambda scores, by: [r["feature"] for r in scores.orderBy(F.desc_nulls_last(by), "feature").limit(k).collect()]
+    return {"filter": best(screening.association(train, SCREEN_FEATURES, CATEGORICAL, "price"), "association"),
+            "wrapper": best(models.eliminate_features(_with_expensive(train), FEATURES, "expensive", spark, k), -F.col("rank")),
+            "embedded": best(models.lasso_select(train, FEATURES, "price", spark), F.abs("weight"))}
+
+
+def compare_feature_selections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price models on all features and on the best five by three methods, with their error on held-out listings."""
+    data = write_table(with_split(_labelled(spark, data_dir)), spark, "feature_selection_input")
+    train, valid = data.where("part = 'train'"), data.where("part = 'validation'")
+    found = []
+    for selection, features in {"all": FEATURES, **select_features(train)}.items():
+        scored = models.fit_price_model(train, features).transform(valid)
+        found.append((selection, features, len(features), models.regression_errors(scored).first()["mae"]))
+    return spark.createDataFrame(found, "selection string, features array<string>, n_features bigint, mae double")
+
+
 def validate_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the 'train' part, score on 'validation', against a median-price baseline."""
     data = with_split(_labelled(spark, data_dir))
