@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import read_table
+from ..operators.isolation import oddness
+from ..sources.tables import NUMERIC_FEATURES, read_table
 
 # Plausible range of each numeric listing column: (lowest, highest, whole numbers only).
 # None leaves a side open.  These are this library's own data-quality rules.
@@ -47,6 +48,12 @@ def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
                          "min_price", "max_price", kind.alias("kind"))
 
 
+def odd_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each listing's numbers are together, price included: wrong entries that no single column gives away."""
+    listings = read_table(spark, data_dir, "car_train")
+    return listings.select("car_id", oddness(listings, [*NUMERIC_FEATURES, "price"]).alias("oddness"))
+
+
 def numeric_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per numeric column: values present, below or above the plausible range, and
     fractional where whole numbers are expected (one aggregation pass)."""
