@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_right
 from dataclasses import dataclass
 
 import numpy as np
@@ -169,6 +170,29 @@ def _ordinary(rng: random.Random) -> str:
                        f"{n(3)}.{n(3)}.9{n(2)}.{n(3)}", f"{n(16)}", f"{n(4)} {n(4)} {n(4)} {n(4)}"])
 
 
+class _Stretches:
+    """Parts of a text that are taken, apart from each other and in order."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted((s, e) for _, s, e in spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def take(self, start: int, end: int) -> bool:
+        """Take a part unless it touches a taken one."""
+        at = bisect_right(self.starts, start)
+        if (at and self.ends[at - 1] > start) or (at < len(self.starts) and self.starts[at] < end):
+            return False
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
+        return True
+
+
 @dataclass
 class Detector:
     """Base patterns plus fitted trees; without a fit, the base patterns alone."""
@@ -186,10 +210,10 @@ class Detector:
         proposed = [(i, c) for i, t in enumerate(texts) for c in candidates(t)] if self.trees else []
         if proposed:
             scores = self.trees.predict(np.array([features(texts[i], c) for i, c in proposed], float))
+            taken = [_Stretches(found) for found in base]
             for k in np.argsort(-scores, kind="stable"):
                 i, (kind, start, end) = proposed[k]
-                if scores[k] >= self.limits[KINDS.index(kind)] and all(
-                        end <= s or start >= e for _, s, e in base[i] + added[i]):
+                if scores[k] >= self.limits[KINDS.index(kind)] and taken[i].take(start, end):
                     added[i].append((kind, start, end))
         return list(zip(base, added))
 

@@ -275,3 +275,14 @@ def test_only_whole_names_and_listed_hosts_are_blocked(spark):
 def test_marks_stay_with_their_letters():
     assert len(language_id._codes("हिन्दी भाषा")) == len(" हिन्दी भाषा")
     assert len(language_id._codes("\u0301 1\u0301")) == 1
+
+
+def test_taken_stretches_equal_plain_comparison():
+    rng = random.Random(9)
+    spans = [("ip", s, s + rng.randint(1, 12)) for s in (rng.randrange(3000) for _ in range(60))]
+    taken, plain = personal_data._Stretches(spans), [s[1:] for s in spans]
+    for start in (rng.randrange(3000) for _ in range(2000)):
+        end = start + rng.randint(1, 9)
+        free = all(end <= s or start >= e for s, e in plain)
+        assert taken.take(start, end) == free
+        plain += [(start, end)] * free
