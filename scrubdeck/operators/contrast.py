@@ -44,8 +44,10 @@ def telling_sets(df: DataFrame, columns: list[str], has: str, most: int = 20, ga
     possible = (part.join(singles, "item").groupBy("set", "freq")
                 .agg(F.max("excess").alias("part"), F.min_by("item", "n").alias("rarest"))
                 .where((F.size("set") == 1) | (F.col("freq") * (1 - share) >= F.greatest(F.lit(least), gain * F.col("part")) * slack)))
-    counted = (rows.select("items", "has", F.explode("items").alias("rarest")).join(possible.select("set", "rarest"), "rarest")
-               .where(F.size(F.array_except("set", "items")) == 0).groupBy("set").agg(*counts).select("set", "n", "n_has", excess))
+    placed = F.transform("set", lambda i: F.struct(F.substring(i, 1, 3).cast("int").alias("at"), i.alias("item"))).alias("placed")
+    counted = (rows.select("items", "has", F.explode("items").alias("rarest")).join(possible.select("set", "rarest", placed), "rarest")
+               .where(F.forall("placed", lambda i: F.get("items", i["at"]) == i["item"]))
+               .groupBy("set").agg(*counts).select("set", "n", "n_has", excess))
 
     found, parts = [], {(): 0.0}  # the greatest excess of a set or any part of it
     for r in sorted(counted.collect(), key=lambda r: len(r["set"])):
