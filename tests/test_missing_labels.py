@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from scrubdeck.operators import contrast
 from scrubdeck.operators.contrast import telling_sets
 from scrubdeck.plans.missing_labels import why_labels_are_missing
 from scrubdeck.workspace import shared_root
@@ -39,3 +40,13 @@ def test_sets_equal_full_enumeration(spark, seed, most):
 def test_a_missing_model_explains_itself(spark, small_dir):
     found = why_labels_are_missing(spark, small_dir).collect()
     assert any(r.label == "model" and r.given == "model" and r.model is None and r.n == r.n_missing for r in found)
+
+
+def test_only_sets_that_can_be_among_the_best_are_counted(spark, monkeypatch):
+    rng, counted, count = random.Random(3), [], contrast._counted
+    monkeypatch.setattr(contrast, "_counted", lambda *args: counted.append(len(args[-1])) or count(*args))
+    rows = [tuple(rng.choice("pqrs") for _ in range(9)) for _ in range(4000)]
+    columns = [f"c{i}" for i in range(9)]
+    df = spark.createDataFrame([(*r, r[0] == "p" or r[1] == "q" or rng.random() < 0.02) for r in rows], ", ".join(f"{c} string" for c in columns) + ", gone boolean")
+    assert {str(f[0]) for f in telling_sets(df, columns, "gone", 2)} == {"{'c0': 'p'}", "{'c1': 'q'}"}
+    assert sum(counted) < 500  # of 2 million possible sets
