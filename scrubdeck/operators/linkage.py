@@ -1,9 +1,9 @@
 """Find records of the same thing that differ in details, without comparing all pairs.
 
-Two records are compared if they agree in all but two of the blocking columns, so gaps and errors in any
-two of them do no harm.  Each further agreement then counts as evidence: the less likely two random records
-are to agree in a column, the more bits it adds.  A link needs enough bits to
-outweigh the number of records that one could be mistaken for, so larger tables ask for more.
+Each agreement counts as evidence: the less likely two random records are to agree in a column, the more bits it
+adds.  A link needs enough bits to outweigh the number of records that one could be mistaken for, so larger tables ask
+for more.  Two records are compared if they agree in all but two of the blocking columns, so gaps and errors in any
+two of them do no harm; where a link could not spare the evidence of two columns, they must agree in more.
 """
 
 from __future__ import annotations
@@ -55,25 +55,23 @@ def chances(records: DataFrame, traits: list[Trait]) -> dict[str, float]:
     return {r["trait"]: r["chance"] for r in found}
 
 
-def blocks(records: DataFrame, keys: list[str], near: str, within: float) -> DataFrame:
-    """``records`` once for each ``block``: the values of all but two of the columns ``keys`` and ``near``.
+def blocks(records: DataFrame, keys: dict[str, float], spare: float) -> DataFrame:
+    """``records`` once for each ``block``: the values of all but at most two of the columns ``keys``.
 
-    Values of ``near`` fall into two grids of double width, half a cell apart: any two of them up to ``within`` apart
-    share a cell of one grid.
+    ``keys`` has the bits that a link loses if the column does not agree.  A link can spare so many bits only, so the
+    larger the table, the fewer columns may be left out, and the blocks stay small.
     """
-    half = F.col(near) / (2 * within)
-    grids = [[F.floor(half)], [F.floor(half + 0.5)]]
-    chosen = [[F.col(c) for c in some] for some in combinations(keys, len(keys) - 2)]
-    chosen += [[*map(F.col, some), *cell] for some in combinations(keys, len(keys) - 1) for cell in grids]
+    out = [set(some) for n in range(3) for some in combinations(keys, n) if sum(keys[c] for c in some) <= spare]
+    chosen = [[F.col(c) for c in keys if c not in some] for some in out if not any(some < more for more in out)]
     # a null in any part makes the whole block null
-    named = [F.concat(F.lit(f"{i}"), *[F.concat(F.lit("|"), part.cast("string")) for part in parts]) for i, parts in enumerate(chosen)]
-    return records.withColumn("block", F.explode(F.array_compact(F.array(*named))))
+    named = [F.when(reduce(Column.__and__, [part.isNotNull() for part in parts]), F.xxhash64(F.lit(i), *parts)) for i, parts in enumerate(chosen)]
+    return records.withColumn("block", F.explode(F.array_compact(F.array(*named).cast("array<bigint>"))))
 
 
-def linked_pairs(records: DataFrame, key: str, traits: list[Trait], keys: list[str], near: str) -> DataFrame:
+def linked_pairs(records: DataFrame, key: str, traits: list[Trait], keys: list[str]) -> DataFrame:
     """Pairs (a, b) of records that are probably the same thing; ``a`` is the smaller ``key``.
 
-    ``keys`` and ``near``, a number that is one of the ``traits``, are the blocking columns.  Missing values say nothing.
+    ``keys`` are the blocking columns.  Missing values say nothing.
     """
     chance = chances(records, [t for t in traits if t.evidence])
     needed = log2(max(records.count(), 2)) + MARGIN
@@ -81,7 +79,10 @@ def linked_pairs(records: DataFrame, key: str, traits: list[Trait], keys: list[s
         ~t.agrees(), log2(ERROR / max(1 - chance[t.name], ERROR))).otherwise(0.0)
     evidence = reduce(add, [bits(t) for t in traits if t.name in chance], F.lit(0.0))
     possible = [F.coalesce(t.agrees(), F.lit(True)) for t in traits if t.needed]
-    placed = blocks(records, keys, near, next(t.within for t in traits if t.name == near))
+    gained = {t.name: max(log2((1 - ERROR) / chance[t.name]), 0.0) for t in traits if t.name in chance}
+    exact = {t.name for t in traits if not t.within and not t.typed}
+    placed = blocks(records, {c: gained.get(c, 0.0) if c in exact else 0.0 for c in keys}, sum(gained.values()) - needed + 1e-6)
     condition = reduce(Column.__and__, possible, (F.col("x.block") == F.col("y.block")) & (F.col(f"x.{key}") < F.col(f"y.{key}")))
-    return (placed.alias("x").join(placed.alias("y"), condition & (evidence >= needed))
+    # merged, as the size that Spark expects from small files says little about rows repeated for their blocks
+    return (placed.alias("x").join(placed.alias("y").hint("merge"), condition & (evidence >= needed))
             .select(F.col(f"x.{key}").alias("a"), F.col(f"y.{key}").alias("b")).distinct())

@@ -38,9 +38,9 @@ def same_cars(listings: DataFrame, dicts: CleaningDictionaries) -> DataFrame:
     records = cars.select("listing_id", *[c for c in told if c not in ("price", "transmission", "fuel_type")],
                           F.when(F.col("price") > 0, F.ln("price")).alias("price"), F.round("mpg").alias("mpg_rounded"),
                           label("transmission").alias("transmission"), label("fuel_type").alias("fuel_type")).checkpoint()
-    links = linked_pairs(records, "listing_id", TRAITS, ["model", "year", "tax", "mpg_rounded", "engine_size"], "mileage")
+    links = linked_pairs(records, "listing_id", TRAITS, ["model", "year", "tax", "mpg_rounded", "engine_size"])
     groups = components(links).toDF("first", "component")
-    placed = (twins.select("listing_id", "twin").join(firsts, "twin").join(groups, "first", "left")
+    placed = (twins.select("listing_id", "twin").join(firsts.hint("merge"), "twin").join(groups, "first", "left")
               .select("listing_id", F.coalesce("component", "first").alias("first_listing_id")).checkpoint())
     return placed.join(placed.groupBy("first_listing_id").agg(F.count(F.lit(1)).alias("n_listings")), "first_listing_id").select(
         "listing_id", "first_listing_id", "n_listings")

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+from scrubdeck.operators.linkage import Trait, blocks, linked_pairs
 from scrubdeck.plans.cleaning import load_dictionaries
 from scrubdeck.plans.relistings import same_cars
 from scrubdeck.sources.tables import read_table
@@ -58,3 +59,12 @@ def test_copies_and_empty_listings(spark, small_dir):
     found = {tuple(r) for r in same_cars(spark.createDataFrame(rows, SCHEMA), dicts).collect()}
     assert found == {(i, 3, 297) for i in range(3, 300)} | {(i, i, 1) for i in (1, 2, 400)}
     assert same_cars(spark.createDataFrame([], SCHEMA), dicts).count() == 0
+
+
+def test_blocks_follow_the_evidence_and_are_not_sent_to_every_task(spark, small_dir):
+    rows = [(i, i % 7, i % 5, i % 3) for i in range(200)]
+    records = spark.createDataFrame([(i, float(a), float(b), float(c)) for i, a, b, c in rows], "id bigint, a double, b double, c double")
+    sizes = [blocks(records, {"a": 3.0, "b": 2.0, "c": 1.0}, spare).count() for spare in (-1.0, 0.5, 2.5, 6.0)]
+    assert sizes == [0, 200, 400, 600]  # none, {a b c}, {a b} and {a c}, single columns
+    links = linked_pairs(records, "id", [Trait("a"), Trait("b"), Trait("c")], ["a", "b", "c"])
+    assert "BroadcastHashJoin" not in links._jdf.queryExecution().toString()
