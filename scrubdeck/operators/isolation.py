@@ -48,20 +48,40 @@ def grow(sample: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     return np.array(nodes)
 
 
+def _steps(tree: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The tree for walking: column, limits and split of each node, where it leads (too low, below, above, too high, gap), and depths.
+
+    Nodes that set a row apart lead to themselves, so all rows can take the same number of steps.
+    """
+    n, leaf = len(tree), tree[:, 0] < 0
+    apart = np.arange(n) + n  # each node's copy, in which a row outside its range stays
+    inner = np.column_stack([apart, tree[:, 4], tree[:, 5], apart, tree[:, 6]]).astype(np.intp)
+    inner[leaf] = np.arange(n)[leaf, None]
+    both = lambda c: np.concatenate([tree[:, c], tree[:, c]])
+    return (np.maximum(both(0), 0).astype(np.intp), both(2), both(1), both(3),
+            np.concatenate([inner, np.repeat(apart[:, None], 5, axis=1)]).ravel(), both(7))
+
+
+def _walked(steps: list[tuple[np.ndarray, ...]], rows: np.ndarray, gaps: bool) -> np.ndarray:
+    total, every, flat = np.zeros(len(rows)), np.arange(len(rows)), np.ascontiguousarray(rows.T).ravel()
+    for column, low, split, high, leads, depth in steps:
+        at = np.zeros(len(rows), np.intp)
+        for _ in range(int(np.log2(SAMPLE)) + 1):
+            value = flat.take(column.take(at) * len(rows) + every)
+            way = (value >= low.take(at)).view(np.int8) + (value >= split.take(at)).view(np.int8) + (value > high.take(at)).view(np.int8)
+            if gaps:
+                way[np.isnan(value)] = 4
+            at = leads.take(5 * at + way)
+        total += depth.take(at)
+    return total / len(steps)
+
+
 def depths(trees: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
     """Mean depth at which the trees set each row apart."""
-    total, every = np.zeros(len(rows)), np.arange(len(rows))
-    for tree in trees:
-        at, going = np.zeros(len(rows), int), every
-        while len(going):
-            here = tree[at[going]]
-            value = rows[going, here[:, 0].astype(int)]
-            inside = (here[:, 0] >= 0) & ~((value < here[:, 2]) | (value > here[:, 3]))
-            child = np.where(np.isnan(value), here[:, 6], np.where(value < here[:, 1], here[:, 4], here[:, 5]))
-            going = going[inside]
-            at[going] = child[inside].astype(int)
-        total += tree[at, 7]
-    return total / len(trees)
+    steps, gaps, found = [_steps(t) for t in trees], np.isnan(rows).any(axis=1), np.zeros(len(rows))
+    for some in (False, True):
+        found[gaps == some] = _walked(steps, rows[gaps == some], some)
+    return found
 
 
 def _sample(df: DataFrame, columns: list[str], most: int) -> np.ndarray:

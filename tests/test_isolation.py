@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from scrubdeck.operators.isolation import oddness
+from scrubdeck.operators.isolation import depths, grow, oddness
 from scrubdeck.sources.tables import NUMERIC_FEATURES, read_table
 
 COLUMNS = [*NUMERIC_FEATURES, "price"]
@@ -33,3 +33,23 @@ def test_equal_rows_and_gaps(spark):
     turned = df.orderBy(F.desc("a"), "b").repartition(3)
     assert sorted(r[0] for r in turned.select(oddness(turned, ["a", "b"])).collect()) == sorted(found)
     assert df.limit(0).select(oddness(df.limit(0), ["a", "b"])).count() == 0
+
+
+def test_depths_equal_walking_each_row():
+    rng = np.random.default_rng(4)
+    rows = np.round(rng.normal(size=(600, 3)) * 9)
+    rows[rng.random(rows.shape) < 0.1] = np.nan
+    trees = [grow(rows[i * 100:(i + 1) * 100], rng) for i in range(5)]
+
+    def depth(tree, row):
+        at = 0
+        while tree[at, 0] >= 0:
+            column, split, low, high, below, above, gap, _ = tree[at]
+            value = row[int(column)]
+            if value < low or value > high:
+                break
+            at = int(gap if np.isnan(value) else below if value < split else above)
+        return tree[at, 7]
+
+    asked = rows * rng.choice([1, 1, 4], size=(600, 1))
+    assert np.allclose(depths(trees, asked), [np.mean([depth(t, r) for t in trees]) for r in asked])
