@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scrubdeck.plans import preparation, repairs
-from scrubdeck.plans.cleaning import cleaned_listings
+from scrubdeck.plans.cleaning import clean_by_spelling, clean_frame, cleaned_listings, load_dictionaries
 from scrubdeck.sources.tables import read_table
 
 
@@ -61,3 +61,10 @@ def test_nearly_new_cars_are_those_of_both_conditions_newest_first(spark, data_d
     assert [r["rank"] for r in found] == list(range(1, len(found) + 1))
     years = [r.year for r in found]
     assert years == sorted(years, key=lambda y: (y is None, -(y or 0)))
+
+
+def test_spellings_cleaned_once_give_the_same_rows(spark, small_dir):
+    listings, dicts = read_table(spark, small_dir, "car_train"), load_dictionaries(spark, small_dir)
+    once, each = clean_by_spelling(listings, dicts, drop_target=False), clean_frame(listings, dicts, drop_target=False)
+    assert once.columns == each.columns and once.exceptAll(each).isEmpty() and each.exceptAll(once).isEmpty()
+    assert "regexp_replace" not in once._jdf.queryExecution().optimizedPlan().toString()  # no rewriting of rows
