@@ -40,8 +40,9 @@ def nearest(points: DataFrame, queries: DataFrame, group: str, position: str, va
               .agg(F.collect_list(F.struct("g", "at", "place", "n", "values")).alias("points")))
     near = F.array(*[F.floor((F.col("place") + d) / BLOCK) for d in (-k, k - 1)])
     met = (numbered.where("one = 0").select("g", "at", "place", F.explode(F.array_distinct(near)).alias("block"))
-           .join(blocks, "block").select("g", "at", F.filter("points", lambda p: (p["g"] == F.col("g"))
-                                                             & (F.abs(p["place"] - F.col("place") - 0.5) <= k)).alias("points"))
+           .join(blocks, "block").select("g", "at", F.transform(
+               F.filter("points", lambda p: (p["g"] == F.col("g")) & (F.abs(p["place"] - F.col("place") - 0.5) <= k)),
+               lambda p: F.struct(p["at"].alias("at"), p["n"].alias("n"), p["values"].alias("values"))).alias("points"))
            .groupBy("g", "at").agg(F.flatten(F.collect_list("points")).alias("points")))
     by_distance = F.array_sort(F.transform("points", lambda p: F.struct(
         F.abs(p["at"] - F.col("at")).alias("away"), p["n"].alias("n"), p["values"].alias("values"))))

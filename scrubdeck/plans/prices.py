@@ -10,13 +10,13 @@ from ..operators.nearest import counted_median, nearest
 from ..operators.profile import MAX_PERCENTILE_DISTINCT, QUARTILES
 from ..operators.quantiles import grouped_quartiles
 from ..sources.tables import NUMERIC_FEATURES, read_table
-from .cleaning import CLEAN_TEST_LISTINGS_SQL, cleaning_trace_sql, clean_frame, load_dictionaries
+from .cleaning import CLEAN_TEST_LISTINGS_SQL, cleaning_trace_sql, clean_by_spelling, load_dictionaries
 
 
 def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned training listings with the price kept on each row."""
-    return clean_frame(read_table(spark, data_dir, "car_train"), load_dictionaries(spark, data_dir),
-                       drop_target=False)
+    return clean_by_spelling(read_table(spark, data_dir, "car_train"), load_dictionaries(spark, data_dir),
+                             drop_target=False)
 
 
 def price_by_model(spark: SparkSession, data_dir: str,
@@ -61,9 +61,13 @@ def comparable_prices(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     dicts = load_dictionaries(spark, data_dir)
     kind = F.when(F.col("brand").isNotNull() & F.col("model").isNotNull() & F.col("year").isNotNull(),
                   F.struct("brand", "model", (F.col("year") + F.lit(0.0)).alias("year"))).alias("kind")
-    asked = clean_frame(read_table(spark, data_dir, "car_test"), dicts).select("car_id", kind, (F.col("mileage") + F.lit(0.0)).alias("mileage"))
-    offers = (clean_frame(read_table(spark, data_dir, "car_train").distinct(), dicts, drop_target=False)
-              .select(kind, "mileage", "price"))
+    asked = clean_by_spelling(read_table(spark, data_dir, "car_test"), dicts).select("car_id", kind, (F.col("mileage") + F.lit(0.0)).alias("mileage"))
+    listings = read_table(spark, data_dir, "car_train")
+    # repeats are told by id, price, mileage and a hash of the whole row, so that the row itself stays where it is;
+    # hashes skip nulls, so which columns are null is hashed as well
+    whole = F.xxhash64(*[x for c in listings.columns for x in (F.col(c), F.col(c).isNull())])
+    offers = (clean_by_spelling(listings.where("mileage IS NOT NULL").withColumn("row", whole), dicts, drop_target=False)
+              .select("car_id", "row", kind, "mileage", "price").where("kind IS NOT NULL").distinct())
     found = nearest(offers, asked, "kind", "mileage", "price", k).select(
         "kind", "mileage", F.col("n").alias("comparables"), counted_median(F.col("found"), F.col("n")).alias("median_price"),
         F.array_min("found.value").alias("min_price"), F.array_max("found.value").alias("max_price"), F.col("reach").alias("mileage_gap"))
