@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from scrubdeck.operators.dependencies import counted_rows, find_rules, rule_lookups
+from scrubdeck.operators.dependencies import _next_sets, _parts, counted_rows, find_rules, rule_lookups
 from scrubdeck.plans.label_rules import learn_label_rules
 
 COLUMNS, LABELS = ["a", "b", "c", "d", "e"], ["a", "b"]
@@ -54,3 +54,10 @@ def test_model_tells_the_brand(spark, small_dir):
     found = {(r.label, r.determined_by): r for r in learn_label_rules(spark, small_dir).collect()}
     rule = found["brand", "model"]
     assert rule.n_wrong < 0.02 * rule.n_rows and rule.n_groups < 150
+
+
+def test_few_sets_settle_all_others():
+    # 3 million rows of twelve columns, four of them labels; entropies from a flag to a mileage
+    spread = (2.2, 4.1, 2.4, 1.4, 11.2, 1.4, 3.1, 6.5, 2.6, 4.3, 1.6, 0.3)
+    undecided = {i: _parts(4095 & ~(1 << i)) for i in (0, 1, 3, 5)}
+    assert len(_next_sets(undecided, {}, spread, 3_000_000)) < 150
